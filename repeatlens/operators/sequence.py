@@ -16,7 +16,23 @@ from pyspark.sql import functions as F
 
 from repeatlens import schema as S
 
-FIRST_FIELDS = ("order_date", "order_name", "vendor", "discount_amount", "order_revenue")
+FIRST_FIELDS = ("vendor", "discount_amount", "order_revenue")
+
+
+def rank_key(*fields: str) -> F.Column:
+    """Struct ordering orders by order_date, then order_name in binary order with a
+    missing order number last, followed by ``fields`` as payload."""
+    return F.struct(
+        F.col("order_date").alias("order_date"),
+        F.col("order_name").isNull().alias("_name_missing"),
+        F.col("order_name").alias("order_name"),
+        *[F.col(c).alias(c) for c in fields],
+    )
+
+
+def rank_order() -> list[F.Column]:
+    """Sort order matching ``rank_key``."""
+    return [F.col("order_date").asc(), F.col("order_name").asc_nulls_last()]
 
 
 def customer_facts(coc: DataFrame, extra_first: tuple[str, ...] = ()) -> DataFrame:
@@ -29,7 +45,7 @@ def customer_facts(coc: DataFrame, extra_first: tuple[str, ...] = ()) -> DataFra
     """
     agg = coc.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.min(F.struct(*FIRST_FIELDS, *extra_first)).alias("_first"),
+        F.min(rank_key(*FIRST_FIELDS, *extra_first)).alias("_first"),
         F.sum("order_revenue").cast(S.MONEY_SUM).alias("total_revenue"),
         F.size(F.collect_set("vendor")).cast("bigint").alias("n_vendors"),
     )
@@ -76,7 +92,7 @@ def next_order_dates(coc: DataFrame, unit: str = "day") -> DataFrame:
     o = coc.select("customer_id", "order_name", "order_date", "vendor").withColumn(
         "_bucket", F.date_trunc(unit, "order_date")
     )
-    within = Window.partitionBy("customer_id", "_bucket").orderBy("order_date", "order_name")
+    within = Window.partitionBy("customer_id", "_bucket").orderBy(*rank_order())
     o = o.withColumn("_next_in", F.lead("order_date").over(within))
     buckets = o.groupBy("customer_id", "_bucket").agg(F.min("order_date").alias("_bucket_first"))
     across = Window.partitionBy("customer_id").orderBy("_bucket")
