@@ -270,3 +270,41 @@ def kpi_repeat_revenue(spark, tables_dir):
 
 def kpi_cell_summary(spark, tables_dir):
     return kpi.kpi_cell_summary(Chain(spark, tables_dir).customer_base())
+
+
+# --- incremental ingest and upserts -------------------------------------------------
+INGEST_COLUMNS = (
+    "line_id", "export_file", "order_name", "email", "paid_at", "financial_status", "vendor", "lineitem_name",
+    "gross_revenue", "is_gratis",
+)
+UPSERT_BASE_COLUMNS = (
+    "customer_id", "first_purchase_vendor", "first_order_date", "second_order_date", "total_orders", "total_revenue",
+    "distinct_brands_purchased",
+)
+STATUS_COLUMNS = (
+    "order_name", "financial_status", "paid_at", "cancelled_at", "total", "refunded_amount", "export_file", "times_listed",
+)
+
+
+def _incremental_shop(spark, tables_dir, files_per_batch: int = 2):
+    from repeatlens.plans.incremental import IncrementalShop, state_folder
+
+    t = ShopTables.load(spark, tables_dir)
+    shop = IncrementalShop(spark, state_folder(spark, tables_dir))
+    shop.run(t.order_lines, t.export_files, t.excluded_vendors, files_per_batch=files_per_batch)
+    return shop
+
+
+def incremental_export_ingest(spark, tables_dir):
+    """Process the export files batch by batch into the stored cleaned table and read it back."""
+    return _incremental_shop(spark, tables_dir).clean_table().select(*INGEST_COLUMNS)
+
+
+def customer_base_upsert(spark, tables_dir):
+    """Keep the stored customer table current batch by batch and read it back."""
+    return _incremental_shop(spark, tables_dir).customer_table().select(*UPSERT_BASE_COLUMNS)
+
+
+def order_status_upsert(spark, tables_dir):
+    """Merge each batch's order headers into the stored status table and read it back."""
+    return _incremental_shop(spark, tables_dir).status_table().select(*STATUS_COLUMNS)

@@ -25,10 +25,11 @@ def is_empty_row(df: DataFrame) -> F.Column:
     return ~reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in S.CONTENT_COLUMNS])
 
 
-def _dedup(rows: DataFrame) -> DataFrame:
+def _dedup(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct content (nulls equal), keeping the lowest line_id and
-    counting how many raw rows it stands for."""
-    grouped = rows.groupBy(*S.CONTENT_COLUMNS).agg(
+    counting how many raw rows it stands for.  ``carry`` columns must be functions
+    of the content (such as a storage bucket) and pass through."""
+    grouped = rows.groupBy(*S.CONTENT_COLUMNS, *carry).agg(
         F.min(F.struct("line_id", "export_file")).alias("_keep"),
         F.count(F.lit(1)).alias("_copies"),
     )
@@ -36,6 +37,7 @@ def _dedup(rows: DataFrame) -> DataFrame:
         F.col("_keep.line_id").alias("line_id"),
         F.col("_keep.export_file").alias("export_file"),
         *S.CONTENT_COLUMNS,
+        *carry,
         "_copies",
     )
 
@@ -71,18 +73,19 @@ def _features(rows: DataFrame) -> DataFrame:
         first_touch.isNotNull().alias("has_attribution"),
     ]
     base = [derived[f.name].alias(f.name) if f.name in derived else F.col(f.name) for f in S.ORDER_LINES.fields]
-    return rows.select(*base, *extra, *[c for c in rows.columns if c.startswith("_")])
+    known = {f.name for f in S.ORDER_LINES.fields}
+    return rows.select(*base, *extra, *[c for c in rows.columns if c not in known])
 
 
-def clean_with_copies(raw: DataFrame) -> DataFrame:
+def clean_with_copies(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned line items plus ``_copies``, the number of raw rows each one replaces."""
     rows = raw.where(~is_empty_row(raw))
-    named = _forward_fill(_dedup(rows.where(F.col("order_name").isNotNull()).repartition("order_name")))
-    unnamed = _dedup(rows.where(F.col("order_name").isNull()))
+    named = _forward_fill(_dedup(rows.where(F.col("order_name").isNotNull()).repartition("order_name"), carry))
+    unnamed = _dedup(rows.where(F.col("order_name").isNull()), carry)
     return _features(named.unionByName(unnamed))
 
 
-def clean_line_items(raw: DataFrame) -> DataFrame:
+def clean_line_items(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw export rows → cleaned line items, one row per kept line.
 
     Drops empty rows and exact duplicates (keeping the lowest line_id), forward-
@@ -90,7 +93,7 @@ def clean_line_items(raw: DataFrame) -> DataFrame:
     fills defaults, pseudonymises e-mails and adds gross revenue, the gift flag
     and first/last-touch attribution.
     """
-    return clean_with_copies(raw).drop("_copies")
+    return clean_with_copies(raw, carry).drop("_copies")
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:

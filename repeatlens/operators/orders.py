@@ -30,14 +30,15 @@ def paid_lines(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(clean: DataFrame) -> DataFrame:
+def customer_orders(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Roll paid, non-gift cleaned lines up to one row per (customer_id, order_name).
 
     Lines of an order sit in one partition after cleaning, so the partial
-    aggregation collapses each order before the exchange.
+    aggregation collapses each order before the exchange.  ``carry`` columns
+    must be constant within an order and pass through.
     """
     names = F.array_sort(F.collect_set("lineitem_name"))
-    agg = paid_lines(clean).groupBy(F.col("email").alias("customer_id"), "order_name").agg(
+    agg = paid_lines(clean).groupBy(F.col("email").alias("customer_id"), "order_name", *carry).agg(
         F.min("paid_at").alias("order_date"),
         F.sum("gross_revenue").cast(S.MONEY_SUM).alias("order_revenue"),
         F.max("discount_amount").alias("discount_amount"),
@@ -49,7 +50,7 @@ def customer_orders(clean: DataFrame) -> DataFrame:
         F.max("billing_country").alias("billing_country"),
         F.max(F.nullif(F.col("tags"), F.lit(""))).alias("tags"),
     )
-    return agg.select(*S.CUSTOMER_ORDER_COLUMNS)
+    return agg.select(*S.CUSTOMER_ORDER_COLUMNS, *carry)
 
 
 def customer_orders_clean(orders: DataFrame, excluded_vendors: DataFrame) -> DataFrame:

@@ -1,0 +1,117 @@
+"""Append-only, batch-versioned state for restartable jobs.
+
+Each processed batch writes its outputs under a fresh attempt folder and then
+commits by writing a small commit record.  A batch counts as done only when its
+commit record is complete (Spark's ``_SUCCESS`` marker), so a run stopped at any
+point is resumed by redoing uncommitted batches into new attempt folders.
+Nothing is deleted or overwritten; superseded versions are simply not read.
+
+Tables are hash-bucketed (``bucket`` partition column); the current version of a
+table is, per bucket, the output of the latest committed batch that rebuilt it.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    # --- file system helpers (driver-side metadata only) ------------------------------
+    def _fs(self, path: str):
+        p = self._Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p))
+
+    def _children(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        fs, p = self._fs(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
+
+    # --- commits ---------------------------------------------------------------------
+    def commits(self) -> dict[int, dict]:
+        """Committed batches: batch number → commit record."""
+        done: dict[int, dict] = {}
+        base = f"{self.root}/_commits"
+        for name in self._children(base):
+            batch = int(name.split("-")[0])
+            if batch in done or not self.exists(f"{base}/{name}/_SUCCESS"):
+                continue
+            done[batch] = json.loads(self._read_text(f"{base}/{name}/record.json"))
+        return done
+
+    def new_attempt(self, batch: int) -> str:
+        return f"{batch:06d}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, table: str, attempt: str) -> str:
+        return f"{self.root}/{table}/attempt={attempt}"
+
+    def write(self, df: DataFrame, table: str, attempt: str) -> str:
+        """Write a bucketed table version (``df`` has an int ``bucket`` column)."""
+        path = self.path(table, attempt)
+        df.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        return path
+
+    def commit(self, batch: int, attempt: str, record: dict) -> None:
+        base = f"{self.root}/_commits/{attempt}"
+        self._write_text(f"{base}/record.json", json.dumps({**record, "batch": batch, "attempt": attempt}))
+        self._write_text(f"{base}/_SUCCESS", "")
+
+    # --- reading current versions ------------------------------------------------------
+    def _read(self, table: str, paths: list[str], columns: list[str]) -> DataFrame | None:
+        paths = [p for p in paths if self.exists(p)]
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return df.select(*columns, F.col("bucket").cast("int").alias("bucket"))
+
+    def read_current(self, table: str, commits: dict[int, dict], columns: list[str]) -> DataFrame | None:
+        """Per bucket, the version written by the latest committed batch that rebuilt it."""
+        latest: dict[int, str] = {}
+        for batch in sorted(commits):
+            rec = commits[batch]
+            for b in rec.get("rebuilt", {}).get(table, []):
+                latest[b] = rec["attempt"]
+        paths = [f"{self.path(table, att)}/bucket={b}" for b, att in sorted(latest.items())]
+        return self._read(table, paths, columns)
+
+    def read_all(self, table: str, commits: dict[int, dict], buckets: list[int], columns: list[str]) -> DataFrame | None:
+        """Union of an append-only ``table`` over all committed batches, for ``buckets``."""
+        paths = [
+            f"{self.path(table, commits[batch]['attempt'])}/bucket={b}" for batch in sorted(commits) for b in buckets
+        ]
+        return self._read(table, paths, columns)
