@@ -308,3 +308,17 @@ def customer_base_upsert(spark, tables_dir):
 def order_status_upsert(spark, tables_dir):
     """Merge each batch's order headers into the stored status table and read it back."""
     return _incremental_shop(spark, tables_dir).status_table().select(*STATUS_COLUMNS)
+
+
+def streaming_order_volume(spark, tables_dir):
+    """Stream the export rows file by file into the monthly order volume and read the result."""
+    from repeatlens.plans.incremental import state_folder
+    from repeatlens.streaming.order_volume import OrderVolumeStream, land_exports_for_stream
+
+    t = ShopTables.load(spark, tables_dir)
+    root = state_folder(spark, tables_dir, "stream")
+    land_exports_for_stream(t.order_lines, t.export_files, f"{root}/inbox")
+    job = OrderVolumeStream(spark, f"{root}/job", t.excluded_vendors)
+    query = job.start(f"{root}/inbox/*", max_files_per_trigger=2)
+    query.awaitTermination()
+    return job.current()
