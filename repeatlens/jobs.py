@@ -322,3 +322,18 @@ def streaming_order_volume(spark, tables_dir):
     query = job.start(f"{root}/inbox/*", max_files_per_trigger=2)
     query.awaitTermination()
     return job.current()
+
+
+def repeat_purchase_propensity(spark, tables_dir):
+    """Score every identified customer's chance of a second order from the first order."""
+    from repeatlens.operators import propensity
+
+    return propensity.repeat_purchase_propensity(Chain(spark, tables_dir).clean_orders())
+
+
+def retention_report_batch(spark, tables_dir):
+    """Run the whole report once into a new folder under the shared checkpoint folder."""
+    from repeatlens.plans.incremental import state_folder
+    from repeatlens.plans.report import run_report
+
+    return run_report(spark, tables_dir, state_folder(spark, tables_dir, "report"))
