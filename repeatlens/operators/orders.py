@@ -73,11 +73,22 @@ def monthly_order_volume(coc: DataFrame) -> DataFrame:
 def brand_window_listing(
     coc: DataFrame, vendor: str = "casa_terra", since: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """One brand's clean orders from ``since`` on, in date order, for spot checks."""
+    """One brand's clean orders from ``since`` on, in date order, for spot checks.
+
+    Orders that share a date and order number (one number reused by two
+    customers) are further ordered by revenue, basket and tags, so that every run
+    lists the rows in the same order.
+    """
     return (
         coc.where((F.col("vendor") == vendor) & (F.col("order_date") >= F.lit(since)))
         .select("order_name", "order_date", "order_revenue", "products_purchased", "tags")
-        .orderBy("order_date", "order_name")
+        .orderBy(
+            "order_date",
+            "order_name",
+            F.col("order_revenue").asc_nulls_last(),
+            F.col("products_purchased").asc_nulls_last(),
+            F.col("tags").asc_nulls_last(),
+        )
     )
 
 
@@ -178,7 +189,7 @@ BRAND_WINDOW_LISTING_SQL = over_clean_orders(
     """SELECT order_name, order_date, order_revenue, products_purchased, tags
 FROM clean_orders
 WHERE vendor = 'casa_terra' AND order_date >= TIMESTAMPTZ '2024-11-01 00:00:00+00'
-ORDER BY order_date, order_name"""
+ORDER BY order_date, order_name, order_revenue NULLS LAST, products_purchased NULLS LAST, tags NULLS LAST"""
 )
 EXCLUDED_VENDOR_CHECK_SQL = compose(
     """SELECT 'brand_x' AS vendor, count(*)::BIGINT AS order_count,
