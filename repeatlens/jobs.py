@@ -232,6 +232,13 @@ def first_product_retention_by_vendor(spark, tables_dir):
     return product.first_product_retention_by_vendor(c.clean_orders(), c.clean())
 
 
+def first_product_retention_skincare(spark, tables_dir):
+    """The same first-product table for the skincare brand, whose smaller customer
+    base uses a floor of 50 customers per product."""
+    c = Chain(spark, tables_dir)
+    return product.first_product_retention_by_vendor(c.clean_orders(), c.clean(), vendor="lüma_skin", min_customers=50)
+
+
 def product_retention_tiers(spark, tables_dir):
     c = Chain(spark, tables_dir)
     return product.product_retention_tiers(c.clean_orders(), c.clean(), c.tables.retention_tiers)

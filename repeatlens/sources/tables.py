@@ -55,6 +55,7 @@ def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     numbers rows by file rank and position in the file, so "first" keeps meaning
     file order.  Fields may span lines (notes, note attributes), so files are read
     with ``multiLine`` and are not splittable: land them once as Parquet.
+    Surrounding spaces are kept, since the vendor and tag spellings carry them.
     """
     content = [f for f in S.ORDER_LINES.fields if f.name not in S.ROW_ORIGIN_COLUMNS]
     frames = []
@@ -64,6 +65,8 @@ def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
         present = set(raw.columns)

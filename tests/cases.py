@@ -47,6 +47,7 @@ CASES = {
     "order_frequency_by_acquisition": (jobs.order_frequency_by_acquisition, brand.ORDER_FREQUENCY_BY_ACQUISITION_SQL),
     "order_frequency_by_vendor": (jobs.order_frequency_by_vendor, brand.ORDER_FREQUENCY_BY_VENDOR_SQL),
     "first_product_retention_by_vendor": (jobs.first_product_retention_by_vendor, product.FIRST_PRODUCT_RETENTION_BY_VENDOR_SQL),
+    "first_product_retention_skincare": (jobs.first_product_retention_skincare, product.FIRST_PRODUCT_RETENTION_SKINCARE_SQL),
     "product_retention_tiers": (jobs.product_retention_tiers, product.PRODUCT_RETENTION_TIERS_SQL),
     "tier_rollup": (jobs.tier_rollup, product.TIER_ROLLUP_SQL),
     "gateway_products": (jobs.gateway_products, product.GATEWAY_PRODUCTS_SQL),
