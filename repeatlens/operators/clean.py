@@ -1,11 +1,18 @@
 """Cleaning raw export rows into pseudonymised line items.
 
-Plan shape: rows with an order number are hash-partitioned by ``order_name``
-once; the exact-duplicate removal (a grouping on all content columns, which
-include ``order_name``) and the forward fill (a window per order) both reuse that
-partitioning, so cleaning costs a single shuffle.  Rows without an order number
-cannot be filled and would all land in one partition, so they are deduplicated
-on their own with a plain grouping.
+Plan shape, built so that no order, however many lines it has, is handled by
+one task:
+
+1. Exact duplicates go with a grouping on all content columns.  Partial
+   aggregation folds repeated rows before the exchange, and the exchange hashes
+   the whole content, so the lines of a very large order spread over all tasks.
+2. The forward fill runs per (order, block of ``line_id``): a running
+   ``last(ignorenulls)`` inside each block, in parallel.
+3. Each block's last line (already filled inside the block) goes into a small
+   table of one row per (order, block).  A running window over the blocks of
+   each order gives the value carried into every later block, and only blocks
+   that receive a value are joined back.  A large order thus becomes many
+   blocks and a short list of block ends, not one partition.
 """
 
 from __future__ import annotations
@@ -42,11 +49,33 @@ def _dedup(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _forward_fill(rows: DataFrame, cols=S.FORWARD_FILLED) -> DataFrame:
-    """Each null order field takes the value of the nearest earlier line of its order."""
-    w = Window.partitionBy("order_name").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
-        *[(F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c)) for c in rows.columns]
+# Lines per block of the forward fill: line_id values are numbered per export
+# file, so one block holds at most this many consecutive lines of any order.
+FILL_BLOCK = 1 << 16
+
+
+def _forward_fill(rows: DataFrame, cols=S.FORWARD_FILLED, block: int = FILL_BLOCK) -> DataFrame:
+    """Each null order field takes the value of the nearest earlier line of its order.
+
+    Rows must have a non-null ``order_name``.  Orders are cut into blocks of
+    ``line_id`` (``line_id div block``) and filled per block; the value a block
+    inherits from the blocks before it is joined back from a table of block ends.
+    """
+    blocked = rows.withColumn("_block", F.expr(f"line_id div {int(block)}"))
+    inside = Window.partitionBy("order_name", "_block").orderBy("line_id")
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.select(
+        *[(F.last(c, ignorenulls=True).over(running).alias(c) if c in cols else F.col(c)) for c in blocked.columns],
+        F.lead("line_id").over(inside).isNull().alias("_block_end"),
+    )
+    before = Window.partitionBy("order_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = local.where("_block_end").select(
+        "order_name", "_block", *[F.last(c, ignorenulls=True).over(before).alias(f"_in_{c}") for c in cols]
+    )
+    inherited = inherited.where(reduce(lambda a, b: a | b, [F.col(f"_in_{c}").isNotNull() for c in cols]))
+    joined = local.join(inherited, ["order_name", "_block"], "left")
+    return joined.select(
+        *[(F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) if c in cols else F.col(c)) for c in rows.columns]
     )
 
 
@@ -77,11 +106,15 @@ def _features(rows: DataFrame) -> DataFrame:
     return rows.select(*base, *extra, *[c for c in rows.columns if c not in known])
 
 
-def clean_with_copies(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned line items plus ``_copies``, the number of raw rows each one replaces."""
-    rows = raw.where(~is_empty_row(raw))
-    named = _forward_fill(_dedup(rows.where(F.col("order_name").isNotNull()).repartition("order_name"), carry))
-    unnamed = _dedup(rows.where(F.col("order_name").isNull()), carry)
+def clean_with_copies(raw: DataFrame, carry: tuple[str, ...] = (), fill_block: int = FILL_BLOCK) -> DataFrame:
+    """Cleaned line items plus ``_copies``, the number of raw rows each one replaces.
+
+    Lines without an order number have no order to fill from and pass through
+    the fill unchanged.
+    """
+    unique = _dedup(raw.where(~is_empty_row(raw)), carry)
+    named = _forward_fill(unique.where(F.col("order_name").isNotNull()), block=fill_block)
+    unnamed = unique.where(F.col("order_name").isNull())
     return _features(named.unionByName(unnamed))
 
 

@@ -228,3 +228,46 @@ def test_excluded_vendor_profile_keeps_missing_tag_last(spark):
     ]
     r = orders.excluded_vendor_check(orders.customer_orders(cleaned(spark, rows))).first()
     assert r["order_count"] == 3 and r["sample_tags"] == ["b2b", "vip", None]
+
+
+def test_forward_fill_carries_across_blocks(spark):
+    rows = [
+        header("#1", "a@x.test", "Verde Home", "Gel", 5, "2024-01-02T10:00:00"),
+        line("#1", "a@x.test", "Verde Home", "Tabs", 7),
+        line("#2", "b@x.test", "Stripwise", "Strip", 3),
+        line("#1", "a@x.test", "Verde Home", "Soap", 2),
+        line("#1", "a@x.test", "Verde Home", "Brush", 4),
+        line("#1", "a@x.test", "Verde Home", "Cup", 1, financial_status="refunded"),
+        line("#1", "a@x.test", "Verde Home", "Jar", 6),
+        line("#1", "a@x.test", "Verde Home", "Lid", 8),
+        header("#2", "b@x.test", "Stripwise", "Strip", 3, "2024-01-05T10:00:00"),
+        line("#2", "b@x.test", "Stripwise", "Pad", 1),
+    ]
+    df = raw(spark, rows)
+    status = {r["line_id"]: (r["financial_status"], r["paid_at"]) for r in clean.clean_with_copies(df, fill_block=2).collect()}
+    paid = ts("2024-01-02T10:00:00").replace(tzinfo=None)  # the session runs in UTC
+    assert [status[i] for i in (0, 1, 3, 4)] == [("paid", paid)] * 4
+    assert status[5] == ("refunded", paid) and status[6] == ("refunded", paid) and status[7] == ("refunded", paid)
+    assert status[2] == (None, None)  # before its order's header
+    assert status[9] == ("paid", ts("2024-01-05T10:00:00").replace(tzinfo=None))
+
+
+def test_blocked_fill_equals_one_window_per_order(spark):
+    """Tiny blocks against a plain window over each whole order, on the dirty folder."""
+    import os
+
+    from pyspark.sql import Window
+
+    from conftest import sf_dir
+    from repeatlens import schema as S
+    from repeatlens.sources.tables import read_order_lines
+
+    df = read_order_lines(spark, os.path.join(sf_dir("odd"), "order_lines.parquet"))
+    unique = clean._dedup(df.where(~clean.is_empty_row(df))).where(F.col("order_name").isNotNull())
+    w = Window.partitionBy("order_name").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = unique.select("line_id", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in S.FORWARD_FILLED])
+    for block in (1, 3, 1 << 16):
+        blocked = clean._forward_fill(unique, block=block).select("line_id", *S.FORWARD_FILLED)
+        got = {r["line_id"]: tuple(r)[1:] for r in blocked.collect()}
+        want = {r["line_id"]: tuple(r)[1:] for r in plain.collect()}
+        assert got == want, block
