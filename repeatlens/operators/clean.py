@@ -36,13 +36,17 @@ def _dedup(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct content (nulls equal), keeping the lowest line_id and
     counting how many raw rows it stands for.  ``carry`` columns must be functions
     of the content (such as a storage bucket) and pass through."""
+    # The kept line and its file are separate aggregates: where a plan does not
+    # use export_file, Catalyst drops the second one and the grouping runs as a
+    # hash aggregate on fixed-width buffers.
     grouped = rows.groupBy(*S.CONTENT_COLUMNS, *carry).agg(
-        F.min(F.struct("line_id", "export_file")).alias("_keep"),
+        F.min("line_id").alias("_keep_line"),
+        F.min_by("export_file", F.struct("line_id", "export_file")).alias("_keep_file"),
         F.count(F.lit(1)).alias("_copies"),
     )
     return grouped.select(
-        F.col("_keep.line_id").alias("line_id"),
-        F.col("_keep.export_file").alias("export_file"),
+        F.col("_keep_line").alias("line_id"),
+        F.col("_keep_file").alias("export_file"),
         *S.CONTENT_COLUMNS,
         *carry,
         "_copies",
