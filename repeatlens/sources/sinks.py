@@ -55,3 +55,17 @@ def shared_state_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(os.path.join(local, "rdd"))
     return local
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Later steps that use the result several times then read the stored rows
+    instead of running the whole chain again, and a lost executor does not
+    undo the work.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_state_dir(spark), "rdd"))
+    return df.checkpoint(eager=True)
