@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -81,7 +81,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        n = 1 << max(16, int(len(self.data)).bit_length())
+        n = 1 << max(16, (len(self.data) - 1).bit_length())
         powers, inverse = _powers(n)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_WEIGHTS[self.data] * powers[: len(self.data)], out=sums[1:])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from repeatlens.llm.arrow_text import buffers, mixed, slices, words
 
 GROUP_SUFFIXES = 2_000_000
-TASK_SUFFIXES = 4_000_000
+TASK_SUFFIXES = 2_000_000
 PREFIXES = (1, 2, 4, 8)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 SHIPPED = "part int, docs binary, counts binary, places binary, hashes binary"
@@ -49,7 +49,7 @@ def _suffixes(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarra
         total = total * STEP + hashes[whole + k]
         if k + 1 in PREFIXES and k + 1 < window:
             prefixes.append(mixed(total))
-    return rows[whole], whole - found.rows[rows[whole]], mixed(total), prefixes
+    return rows[whole], (whole - found.rows[rows[whole]]).astype(np.int32), mixed(total), prefixes
 
 
 def _frequent_prefixes(batches, window: int, share: float):
@@ -65,15 +65,35 @@ def _frequent_prefixes(batches, window: int, share: float):
         yield pa.RecordBatch.from_arrays([pa.array(levels, pa.int32()), pa.array(values, pa.int64()), pa.array(counts, pa.int64())], ["level", "prefix", "n"])
 
 
-def _covered(docs: np.ndarray, places: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Start places as one list for each stretch of one document."""
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
-    offsets = np.concatenate([first, [len(docs)]]).astype(np.int32)
-    return pa.array(docs[first]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(places.astype(np.int32)))
+def _packed(part: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> pa.Table:
+    """One row for each part: its documents, how many places each has in a row, the places, and hashes for parts from 0 on."""
+    order = np.argsort(part, kind="stable")
+    bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(part[order]) != 0])), len(order)) if len(order) else [0]
+    out = []
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        rows = order[a:b]
+        owners = docs[rows]
+        new = np.append(np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])), b - a)
+        number = int(part[rows[0]])
+        own = _planes(hashes[rows], 7) if hashes is not None and number >= 0 else b""
+        out.append((number, owners[new[:-1]].tobytes(), np.diff(new).astype(np.int32).tobytes(), _planes(np.diff(places[rows], prepend=0).astype(np.int32), 4), own))
+    columns = zip(*out, strict=True) if out else [[]] * 5
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns, [pa.int32(), *[pa.binary()] * 4], strict=True)], ["part", "docs", "counts", "places", "hashes"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of each suffix in the rows of a part."""
+    docs, counts, places = (table.column(c).to_pylist() for c in ("docs", "counts", "places"))
+    docs = [np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n in zip(docs, counts, strict=True)]
+    return np.concatenate(docs), np.concatenate([np.cumsum(_values(x, 4, np.int32), dtype=np.int32) for x in places])
+
+
+def _bucket(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mixed(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
 def _ship(batches, window: int, parts: int, frequent: list[np.ndarray]):
-    """Rows of SHIPPED for each part: its suffixes, or (part -1 - n) those already known to repeat.
+    """Rows of SHIPPED for each part: its suffixes, or (part -1 - bucket) those already known to repeat.
 
     Within a task, only the smallest document keeps the suffixes of a repeated window, so a
     passage found everywhere reaches its part a few times from each task and not once per document.
@@ -88,16 +108,7 @@ def _ship(batches, window: int, parts: int, frequent: list[np.ndarray]):
         least = np.empty(len(docs), np.int64)
         least[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))
         known = docs > least
-        where = np.where(known, -1 - (docs % parts).astype(np.int32), where)
-        order = np.argsort(where, kind="stable")
-        bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(where[order]) != 0])), len(order))
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            rows = order[a:b]
-            part, owners = int(where[rows[0]]), docs[rows]
-            new = np.append(np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])), b - a)
-            steps = np.diff(places[rows], prepend=0).astype(np.int32)
-            values = [part, owners[new[:-1]].tobytes(), np.diff(new).astype(np.int32).tobytes(), _planes(steps, 4), _planes(hashes[rows], 7) if part >= 0 else b""]
-            yield pa.RecordBatch.from_pylist([dict(zip(("part", "docs", "counts", "places", "hashes"), values, strict=True))], pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("docs", "counts", "places", "hashes"))]))
+        yield from _packed(np.where(known, -1 - _bucket(docs, parts), where), docs, places, hashes).to_batches()
 
     size = 0
     for batch in slices(batches, "text"):
@@ -123,20 +134,27 @@ def _ship(batches, window: int, parts: int, frequent: list[np.ndarray]):
         yield from flush()
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Documents and start places of the windows that a smaller document of the group has too."""
-    columns = [table.column(c).to_pylist() for c in ("docs", "counts", "places", "hashes")]
-    docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n in zip(*columns[:2], strict=True)])
-    places = np.concatenate([np.cumsum(_values(x, 4, np.int32)) for x in columns[2]])
+def _repeats(table: pa.Table, parts: int) -> pa.Table:
+    """The suffixes whose window a smaller document of the group has too, packed by bucket of their document."""
+    docs, places = _unpacked(table)
     if table.column("part")[0].as_py() >= 0:
-        hashes = np.concatenate([_values(x, 7, np.uint64) for x in columns[3]])
+        hashes = np.concatenate([_values(x, 7, np.uint64) for x in table.column("hashes").to_pylist()])
         order = np.argsort(hashes)
         first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
         least = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))
         again = np.sort(order[docs[order] > least])
         docs, places = docs[again], places[again]
-    owners, starts = _covered(docs, places)
-    return pa.table({"doc_id": owners, "starts": starts})
+    return _packed(_bucket(docs, parts), docs, places)
+
+
+def _starts(table: pa.Table) -> pa.Table:
+    """The start places of each document in a bucket, as one list."""
+    docs, places = _unpacked(table)
+    order = np.argsort(docs, kind="stable")
+    docs, places = docs[order], places[order]
+    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+    offsets = np.append(first, len(docs)).astype(np.int32)
+    return pa.table({"doc_id": pa.array(docs[first]), "starts": pa.ListArray.from_arrays(pa.array(offsets), pa.array(places))})
 
 
 def _without(batches, window: int):
@@ -179,8 +197,12 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     heavy = counts.where((F.col("level") >= 0) & (F.col("n") > share * (seen["n"] if seen else 0))).collect()
     frequent = [np.sort(np.array([r["prefix"] for r in heavy if r["level"] == k], np.int64).view(np.uint64)) for k, p in enumerate(PREFIXES) if p < window]
     shipped = known.mapInArrow(partial(_ship, window=window, parts=parts, frequent=frequent), SHIPPED)
-    found = shipped.groupBy("part").applyInArrow(_repeats, "doc_id long, starts array<int>")
-    starts = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+    def repeats(table: pa.Table) -> pa.Table:
+        return _repeats(table, parts)
+
+    found = shipped.groupBy("part").applyInArrow(repeats, SHIPPED)
+    starts = found.groupBy("part").applyInArrow(_starts, "doc_id long, starts array<int>")
     return rows.join(starts, "doc_id", "left").mapInArrow(partial(_without, window=window), "doc_id long, n_words long, n_removed long, text string")
 
 
