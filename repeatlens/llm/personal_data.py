@@ -65,7 +65,7 @@ def base_spans(rows: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(rows: DataFrame, spans: DataFrame, min_contexts: int, min_share: float, min_bits: float) -> DataFrame | None:
-    """Words that reveal an entity, from counts over all texts; None if no word is near one often enough.
+    """Words that reveal an entity, from counts over all texts; None if there are none.
 
     A neighbourhood is told by the two words on either side, so copies of a document count once.
     """
@@ -80,7 +80,8 @@ def disclosing_terms(rows: DataFrame, spans: DataFrame, min_contexts: int, min_s
     seen = words_of(rows).join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("version").alias("texts"))
     share = F.least(F.lit(1.0), F.col("contexts") / F.col("texts"))
     bits = F.log2(share * rows.count() / F.col("with_entity"))
-    return landed(pairs.join(seen, "term").where((share >= min_share) & (bits >= min_bits)).select("term").distinct(), "disclosing-terms")
+    terms = landed(pairs.join(seen, "term").where((share >= min_share) & (bits >= min_bits)).select("term").distinct(), "disclosing-terms")
+    return None if terms.isEmpty() else terms
 
 
 def words_of(rows: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def words_of(rows: DataFrame) -> DataFrame:
 
 def term_spans(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Places of the given words in all texts that hold one."""
-    holding = words_of(rows).join(terms, "term").select("doc", "version").distinct()
+    holding = landed(words_of(rows).join(terms, "term").select("doc", "version").distinct(), "texts-with-terms")
     texts = rows.select("doc", "version", "body").join(holding.withColumnsRenamed({"doc": "d", "version": "v"}), F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left_semi")
     words = texts.distinct().select("doc", "version", F.posexplode(F.split("body", BLANK, -1)).alias("nth", "word"))
     passed = Window.partitionBy("doc", "version").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
