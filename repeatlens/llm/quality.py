@@ -52,9 +52,12 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: list[str], good: list[bool], epochs: int = 12, rate: float = 0.2, least: int = 5, decay: float = 1e-4, seed: int = 3) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier; features in fewer than ``least`` texts stay at 0."""
     rng = np.random.default_rng(seed)
-    found, starts = features(pa.array(texts, pa.string()))
-    known = np.bincount(found, minlength=1 << 17) >= least
-    bags = [f[known[f]] for f in np.split(found, starts[1:-1])]
+    bags: list[np.ndarray] = []
+    for batch in slices([pa.record_batch({"text": pa.array(texts, pa.string())})], "text"):
+        found, starts = features(batch.column("text"))
+        bags += np.split(found.astype(np.int32), starts[1:-1])
+    known = sum((np.bincount(bag, minlength=1 << 17) for bag in bags), np.zeros(1 << 17, np.int64)) >= least
+    bags = [bag[known[bag]] for bag in bags]
     truth = np.array(good, float)
     weights, squares, bias = np.zeros(1 << 17), np.full(1 << 17, 1e-2), 0.0
     for _ in range(epochs):
