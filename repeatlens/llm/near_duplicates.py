@@ -1,8 +1,9 @@
 """Near-duplicate documents: banded MinHash, sequential Bayesian pruning, exact confirmation.
 
-Documents with one shingle set are one node from the start, so copies cost nothing further.  Bands of the signature deal
-nodes into buckets.  A bucket is not expanded into pairs: a few of its nodes are compared with the rest and then leave it, until the rest lies in
-one component.  That tests every pair that could still link two components, and a bucket of near copies is done after one or two passes over its nodes.
+Documents with one shingle set are one node from the start, so copies cost nothing further.  Nodes that share a band of their signature are
+candidates.  Each is tied to the smallest node with that band only, and what hangs together is a block.  A block is searched in chunks of bounded
+size: signatures are compared a few hashes at a time, a pair is dropped once it is unlikely enough to be similar, and survivors are confirmed on full
+sets.  Pairs already connected are skipped, and only links that connect something new are returned.
 """
 
 from __future__ import annotations
@@ -13,17 +14,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repeatlens.llm.arrow_text import LOWER, buffers, runs, slices, words
+from repeatlens.llm.arrow_text import LOWER, buffers, mixed, runs, slices, words
 from repeatlens.llm.storage import landed
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 20, 3
-HASHES = BANDS * BAND_ROWS
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, (2, HASHES), dtype=np.uint64) | np.uint64(1)
-MOST_CENTRES = 64
+HASHES, STEP = 256, 32
+CHUNK, SEEDS = 1024, 32
+_SEEDS = np.random.default_rng(5).integers(1, 2**31, (2, HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -40,20 +40,38 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return sets
 
 
-def _signatures(batches, size: int):
+def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """MinHash of the sets that begin at ``first`` in ``values``; none may be empty."""
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    out = np.empty((len(first), HASHES), np.uint32)
+    for k in range(HASHES):
+        out[:, k] = np.minimum.reduceat((short ^ _SEEDS[0, k]) * _SEEDS[1, k], first)
+    return out
+
+
+def band_rows(threshold: float, miss: float = 1e-4) -> int:
+    """The most hashes a band can have while a pair at ``threshold`` shares none with a probability under ``miss``."""
+    return max(r for r in range(1, 17) if r == 1 or (1 - threshold**r) ** (HASHES // r) < miss)
+
+
+def _bands(batches, size: int, rows: int):
+    """Size and key of each shingle set, and a hash of each band of its signature."""
     for batch in slices(batches, "text"):
         sets = shingle_sets(batch.column("text"), size)
         counts = np.array([len(s) for s in sets])
-        filled = np.flatnonzero(counts)
-        signatures = np.zeros((len(sets), HASHES), np.uint32)
-        if len(filled):
-            values = np.concatenate(sets)
-            first = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
-            for k in range(HASHES):
-                signatures[filled, k] = np.minimum.reduceat(((values ^ _SEEDS[0, k]) * _SEEDS[1, k]) >> np.uint64(32), first)
+        filled = counts > 0
+        count = HASHES // rows
+        bands = np.zeros((0, count), np.uint64)
+        if filled.any():
+            signed = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(counts[filled])[:-1]]))
+            grouped = signed[:, : count * rows].reshape(-1, count, rows).astype(np.uint64)
+            bands = np.broadcast_to(np.arange(count, dtype=np.uint64), (len(signed), count))
+            for k in range(rows):
+                bands = mixed(bands + grouped[:, :, k])
         keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        rows = [s.tobytes() if n else None for s, n in zip(signatures, counts, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())], ["doc", "n", "set_key", "signature"])
+        offsets = np.concatenate([[0], np.cumsum(filled * count)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(bands).view(np.int64).ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc", "n", "set_key", "bands"])
 
 
 def _sets(batches, size: int):
@@ -61,7 +79,8 @@ def _sets(batches, size: int):
         sets = shingle_sets(batch.column("text"), size)
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), shingles], ["doc", "shingles"])
+        names = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), shingles], [*names, "shingles"])
 
 
 def fewest_matches(hashes: int, threshold: float, miss: float) -> int:
@@ -77,33 +96,110 @@ def fewest_matches(hashes: int, threshold: float, miss: float) -> int:
     return hashes
 
 
-def _plausible(batches, threshold: float, miss: float, step: int = 15):
-    """Compare signatures ``step`` hashes at a time and drop a pair as soon as it is unlikely enough."""
-    least = [(n, fewest_matches(n, threshold, miss)) for n in range(step, HASHES + 1, step)]
-    for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("left", "right"))
-        alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+def confirmed_links(table: pa.Table, percent: int, miss: float) -> pa.Table:
+    """Links (a, b) that connect the rows of a chunk as far as their similarity does.
+
+    Rows have doc, component, chunk and shingles.  Rows of different components are compared; if there are several chunks,
+    only across them.
+    """
+    docs, chunk = table.column("doc").to_numpy(), table.column("chunk").to_numpy()
+    lists = table.column("shingles").combine_chunks()
+    values, offsets = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    counts = np.diff(offsets)
+    signed = signatures(values, offsets[:-1])
+    component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+    across = chunk.min() != chunk.max()
+    least = [(n, fewest_matches(n, percent / 100, miss)) for n in range(STEP, HASHES + 1, STEP)]
+    left, right = [], []
+    for i in np.flatnonzero(chunk == chunk.min()) if across else range(len(docs) - 1):
+        other = (component != component[i]) & (100 * np.minimum(counts, counts[i]) >= percent * np.maximum(counts, counts[i]))
+        rows = np.flatnonzero(other & (chunk != chunk[i])) if across else i + 1 + np.flatnonzero(other[i + 1 :])
+        matches = np.zeros(len(rows), np.int64)
         for n, fewest in least:
-            matches[alive] += (left[alive, n - step : n] == right[alive, n - step : n]).sum(1)
-            alive = alive[matches[alive] >= fewest]
-        yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(alive)) for c in ("a", "b")], ["a", "b"])
+            if not len(rows):
+                break
+            matches += (signed[rows, n - STEP : n] == signed[i, n - STEP : n]).sum(1)
+            alive = matches >= fewest
+            rows, matches = rows[alive], matches[alive]
+        if not len(rows):
+            continue
+        own = values[offsets[i] : offsets[i + 1]]
+        ends = np.cumsum(counts[rows])
+        theirs = values[np.repeat(offsets[rows] - (ends - counts[rows]), counts[rows]) + np.arange(ends[-1])]
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        both = np.add.reduceat(found.astype(np.int64), ends - counts[rows])
+        for j in rows[100 * both >= percent * (counts[i] + counts[rows] - both)]:
+            if component[j] != component[i]:
+                component[component == component[j]] = component[i]
+                left.append(min(docs[i], docs[j]))
+                right.append(max(docs[i], docs[j]))
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """The smallest node that each node of the links (a, b) reaches, as (node, root)."""
-    both = landed(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    roots = landed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("root")), "roots")
-    while True:
-        near = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("near"))
-        step = roots.join(near, roots.node == near.a).select("node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
-        jump = roots.select(F.col("node").alias("via"), F.col("root").alias("far"))
-        step = landed(step.join(jump, "via", "left").select("node", "old", F.least("via", "far").alias("root")), "roots")
-        roots = step.select("node", "root")
-        if step.where("old != root").isEmpty():
-            return roots
-
-
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80, shingle: int = SHINGLE, miss: float = 1e-6) -> DataFrame:
+    """The smallest node that each node of the links (a, b) reaches, as (node, root).
+
+    Each round points every node at its smallest neighbour, follows the pointers to their end, and keeps only the links between different
+    ends, so the links soon vanish.
+    """
+    edges = landed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "links")
+    roots = None
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        ends, moved = landed(lowest.select("node", F.least("node", "low").alias("root")), "ends"), True
+        while moved:
+            further = ends.select(F.col("node").alias("via"), F.col("root").alias("far"))
+            step = ends.join(further, ends.root == further.via).select("node", F.col("far").alias("root"), (F.col("root") != F.col("far")).alias("moved"))
+            step = landed(step, "ends")
+            ends, moved = step.select("node", "root"), not step.where("moved").isEmpty()
+        of = lambda c: ends.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
+        left = edges.join(of("a"), "a").join(of("b"), "b").select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+        edges = landed(left.where("a != b").distinct(), "links")
+        if roots is not None:
+            further = ends.select(F.col("node").alias("via"), F.col("root").alias("far"))
+            ends = landed(roots.join(further, roots.root == further.via, "left").select("node", F.coalesce("far", "root").alias("root")), "roots")
+        roots = ends
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
+
+
+def candidate_blocks(nodes: DataFrame) -> DataFrame:
+    """Nodes that hang together by shared bands, as (node, root)."""
+    dealt = nodes.select("doc", F.explode("bands").alias("band"))
+    first = dealt.groupBy("band").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1").select("band", "first")
+    return connected(dealt.join(first, "band").where("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b")))
+
+
+def links_in_blocks(sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Confirmed links in all blocks; ``sets`` has doc, block, chunk (of ``chunks`` in the block) and shingles.
+
+    First, each chunk is searched on its own, together with a few nodes of the block that all its chunks get.  That
+    connects a group of near copies in time that follows its size.  Only blocks that are still in several components, and have several chunks, are then
+    searched chunk against chunk.
+    """
+
+    def search(table: pa.Table) -> pa.Table:
+        return confirmed_links(table, percent, miss)
+
+    members = sets.select("doc", "block", "chunk", "chunks")
+    seeds = members.where("chunks > 1").withColumn("nth", F.row_number().over(Window.partitionBy("block").orderBy("doc"))).where(F.col("nth") <= SEEDS)
+    seeds = sets.join(F.broadcast(seeds.select("doc")), "doc", "left_semi") if not seeds.isEmpty() else sets.limit(0)
+    spread = seeds.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).where("to != chunk").withColumn("chunk", F.col("to")).drop("to")
+    own = sets.unionByName(spread).withColumn("component", F.col("doc")).withColumn("part", F.col("chunk")).withColumn("chunk", F.lit(0))
+    links = landed(own.groupBy("block", "part").applyInArrow(search, "a long, b long"), "links-in-chunks")
+    large = members.where("chunks > 1")
+    if large.isEmpty():
+        return links
+    roots = connected(links)
+    placed = landed(large.join(roots, large.doc == roots.node, "left").select("doc", "block", F.coalesce("root", "doc").alias("component")), "placed")
+    apart = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("block")
+    known = sets.where("chunks > 1").join(apart, "block").join(placed.select("doc", "component"), "doc")
+    pair = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, "chunk").alias("low"), F.greatest(k, "chunk").alias("high")))
+    across = known.withColumn("pair", F.explode(pair)).where("pair.low != pair.high")
+    return links.union(across.groupBy("block", "pair").applyInArrow(search, "a long, b long"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80, shingle: int = SHINGLE, miss: float = 1e-4) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept`` (whether it is
@@ -111,52 +207,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shorter text is one shingle.  A text without words, or null, is linked with nothing.  Rows that repeat an id are one node.  Rows without an
     id get the component of equal texts, or null.  An empty table gives an empty table.
 
-    Every link is confirmed on full sets.  A pair at the threshold is missed by the bands with a probability under one in a million at 80, and by
-    the pruning with at most ``miss``; the components of larger groups have many other links.
+    Every link is confirmed on full sets.  A pair just at the threshold is missed by the bands or by the pruning with a probability of ``miss`` each, and
+    more similar ones far more rarely.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = landed(rows.mapInArrow(partial(_signatures, size=shingle), "doc long, n long, set_key binary, signature binary"), "signatures")
-    filled = signed.where("n > 0")
-    nodes = filled.groupBy("set_key").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("signature").alias("signature"))
-    nodes = landed(nodes.where("doc is not null"), "nodes")
-    width = 4 * BAND_ROWS
-    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", 1 + k * width, width)) for k in range(BANDS)))
-    dealt = nodes.select("doc", F.explode(bands).alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = landed(dealt.join(shared, "bucket"), "members")
-    placed = members.withColumn("component", F.col("doc"))
-    roots, sets, centres = None, None, 1
-    while True:
-        # The first centre is the smallest node, which most bands of a group share; later ones differ by bucket.
-        picks = [F.min(F.struct(F.xxhash64(F.lit(k), "bucket", "doc") if centres > 1 else F.lit(0), "doc", "component")) for k in range(centres)]
-        state = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*picks)).alias("centres"))
-        state = landed(state.where("low != high").select("bucket", "centres"), "centres")
-        if state.isEmpty():
-            break
-        asked = landed(placed.join(state, "bucket").select("bucket", "doc", "component", "centres"), "asked")
-        pairs = asked.select("doc", "component", F.explode("centres").alias("centre")).where("component != centre.component")
-        pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
-        of = lambda c, side: nodes.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("signature").alias(side))
-        sized = pairs.join(of("a", "left"), "a").join(of("b", "right"), "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        likely = landed(sized.select("a", "b", "left", "right").mapInArrow(partial(_plausible, threshold=percent / 100, miss=miss), "a long, b long"), "likely")
-        if sets is None:
-            bucketed = members.select("doc").distinct()
-            sets = landed(rows.join(bucketed, "doc", "left_semi").mapInArrow(partial(_sets, size=shingle), "doc long, shingles array<long>"), "shingles")
-        full = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"s_{c}"))
-        both = F.size(F.array_intersect("s_a", "s_b"))
-        links = likely.join(full("a"), "a").join(full("b"), "b").where(100 * both >= percent * (F.size("s_a") + F.size("s_b") - both)).select("a", "b")
-        component = asked.select(F.col("doc").alias("node"), "component").distinct() if roots is None else roots.select("node", F.col("root").alias("component"))
-        known = component.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        roots = connected(links.union(known))
-        rest = asked.where(~F.exists("centres", lambda c: c.doc == F.col("doc"))).select("bucket", "doc")
-        placed = rest.join(roots, rest.doc == roots.node, "left").select("bucket", "doc", F.coalesce("root", "doc").alias("component"))
-        centres = min(2 * centres, MOST_CENTRES)
-    groups = nodes.select("set_key", "doc")
-    if roots is not None:
-        groups = groups.join(roots, groups.doc == roots.node, "left").select("set_key", F.coalesce("root", "doc").alias("doc"))
-    groups = groups.groupBy("set_key").agg(F.min("doc").alias("component"))
-    found = signed.join(groups, "set_key", "left")
+    bands = partial(_bands, size=shingle, rows=band_rows(percent / 100, miss))
+    signed = landed(rows.mapInArrow(bands, "doc long, n long, set_key binary, bands array<long>"), "bands")
+    nodes = signed.where("n > 0 and doc is not null").groupBy("set_key").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
+    nodes = landed(nodes, "nodes")
+    blocks = candidate_blocks(nodes)
+    sizes = blocks.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
+    members = blocks.join(sizes, "root").select(F.col("node").alias("doc"), F.col("root").alias("block"), "chunks")
+    members = members.withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks").cast("int"))
+    schema = "doc long, block long, chunks int, chunk int, shingles array<long>"
+    # The members grow with the corpus, so they are never broadcast.
+    sets = rows.join(members.hint("merge"), "doc").select("doc", "text", "block", "chunks", "chunk").mapInArrow(partial(_sets, size=shingle), schema)
+    roots = connected(links_in_blocks(landed(sets.where(F.size("shingles") > 0), "shingles"), percent, miss))
+    groups = nodes.join(roots, nodes.doc == roots.node, "left").groupBy("set_key").agg(F.min(F.coalesce("root", "doc")).alias("component"))
     component = F.coalesce("component", "doc")
+    found = signed.drop("bands").join(groups, "set_key", "left")
     return found.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc").eqNullSafe(component).alias("kept"))
 
 
