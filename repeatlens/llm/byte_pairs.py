@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from repeatlens.llm.arrow_text import slices
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 1_000_000
 #: How byte-level tokenizers of this family cut a text into words.
