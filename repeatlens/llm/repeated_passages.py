@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from repeatlens.llm.arrow_text import buffers, mixed, slices, words
 
 GROUP_SUFFIXES = 2_000_000
-TASK_SUFFIXES = 2_000_000
+TASK_SUFFIXES = 1_000_000
 PREFIXES = (1, 2, 4, 8)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 SHIPPED = "part int, docs binary, counts binary, places binary, hashes binary"
