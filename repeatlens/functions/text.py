@@ -53,14 +53,14 @@ def is_gift(name: Column, token: str = S.GIFT_TOKEN) -> Column:
 
 
 def attribute_value(notes: Column, key: str, strict: bool = False) -> Column:
-    """Value of a ``key: value`` line of the note attributes, null when the key is absent.
+    """Value of a ``key: value`` line of the note attributes, null when the key or the value is absent.
 
     As in the shop's exports, the whitespace after the colon may cross a newline,
     so an empty value yields the following line; ``strict`` stops at the line end.
     """
     gap = "[ \\t]*" if strict else f"{WHITESPACE}*"
     pattern = f"{key}:{gap}([^\\n]*)"
-    return F.when(notes.rlike(f"{key}:"), F.regexp_extract(notes, pattern, 1))
+    return F.nullif(F.regexp_extract(notes, pattern, 1), F.lit(""))
 
 
 def yes_no(c: Column) -> Column:

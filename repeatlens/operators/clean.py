@@ -245,11 +245,9 @@ CLEAN_LINE_ITEMS_SQL = compose(
     payment_id,
     (lineitem_quantity::DECIMAL(38,0) * lineitem_price)::DECIMAL(38,2) AS gross_revenue,
     coalesce(lineitem_name ILIKE '%gratis%', false) AS is_gratis,
-    CASE WHEN contains(coalesce(note_attributes, ''), 'pb_first_touch_brand:')
-         THEN regexp_extract(note_attributes, 'pb_first_touch_brand:{_WS}*([^\\n]*)', 1) END AS first_touch_brand,
-    CASE WHEN contains(coalesce(note_attributes, ''), 'pb_last_touch_brand:')
-         THEN regexp_extract(note_attributes, 'pb_last_touch_brand:{_WS}*([^\\n]*)', 1) END AS last_touch_brand,
-    contains(coalesce(note_attributes, ''), 'pb_first_touch_brand:') AS has_attribution
+    nullif(regexp_extract(note_attributes, 'pb_first_touch_brand:{_WS}*([^\\n]*)', 1), '') AS first_touch_brand,
+    nullif(regexp_extract(note_attributes, 'pb_last_touch_brand:{_WS}*([^\\n]*)', 1), '') AS last_touch_brand,
+    coalesce(regexp_extract(note_attributes, 'pb_first_touch_brand:{_WS}*([^\\n]*)', 1), '') <> '' AS has_attribution
 FROM filled""",
     ("nonempty", f"SELECT * FROM order_lines WHERE NOT ({_EMPTY})"),
     (

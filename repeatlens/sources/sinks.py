@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Write a result table, replacing any earlier version at ``path``."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Quotes are doubled and blanks kept, as CSV readers outside Spark expect.
+        writer = writer.options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -40,21 +42,20 @@ def export_customer_base(base: DataFrame, path: str, fmt: str = "parquet") -> st
 
 
 def shared_state_dir(spark: SparkSession) -> str:
-    """Folder for job state that every executor and a restarted driver can see.
+    """Folder for intermediate tables and job state that every executor and a restarted driver can see.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that setting is absent
-    and Spark runs in local mode is a fresh folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir``, to be set when the session is built.  Only a session on one machine may do
+    without: it gets a fresh folder of its own, so nothing is found again after a restart.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
+        return configured.rstrip("/")
     sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="repeatlens-state-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(os.path.join(local, "rdd"))
-    return local
+    if sc.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="repeatlens-state-"))
+    return sc.getCheckpointDir()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -193,20 +193,21 @@ def test_first_product_prefers_missing_price_then_lowest_line(spark):
 
 def test_categories_and_tiers(spark):
     rules = spark.createDataFrame(
-        [(1, 1, "%mighty%", "Dishwasher Care"), (3, 2, "%toilet%", "Toilet Care"), (12, 99, "%", "Other Consumables")],
+        [(1, 1, "%sparkle%", "Dishwasher Care"), (3, 2, "%toilet%", "Toilet Care"), (12, 99, "%", "Other Consumables")],
         "rule_id int, priority int, pattern string, category string",
     )
     tiers = spark.createDataFrame(
         [(1, Decimal("35"), "Hero"), (2, Decimal("25"), "Solid"), (3, Decimal("15"), "Below"), (4, Decimal("0"), "Trap")],
         "tier_rank int, min_rate_pct decimal(18,2), retention_profile string",
     )
-    from repeatlens.functions.rules import category_expr, tier_expr
+    from repeatlens.functions.rules import with_category, with_tier
 
-    cats = spark.createDataFrame([("Mighty toilet tabs",), ("Toilet gel",), ("Soap",)], "p string")
-    got = [r[0] for r in cats.select(category_expr(F.col("p"), rules)).collect()]
-    assert got == ["Dishwasher Care", "Toilet Care", "Other Consumables"]
+    cats = spark.createDataFrame([("Sparkle toilet tabs",), ("Toilet gel",), ("Soap",)], "p string")
+    many = rules.union(spark.range(100, 11_000).selectExpr("int(id)", "50", "concat('%rare ', id, '%')", "'Rare'"))
+    got = {r["p"]: r["c"] for r in with_category(cats, "p", many, "c").collect()}
+    assert got == {"Sparkle toilet tabs": "Dishwasher Care", "Toilet gel": "Toilet Care", "Soap": "Other Consumables"}
     rates = spark.createDataFrame([(Decimal(x),) for x in ("35.00", "34.99", "25", "15", "14.99")], "r decimal(38,2)")
-    assert [r[0] for r in rates.select(tier_expr(F.col("r"), tiers)).collect()] == ["Hero", "Solid", "Solid", "Below", "Trap"]
+    assert [r["t"] for r in with_tier(rates, "r", tiers, "t").orderBy(F.desc("r")).collect()] == ["Hero", "Solid", "Solid", "Below", "Trap"]
 
 
 def test_gateway_pieces(spark):
@@ -258,7 +259,7 @@ def test_blocked_fill_equals_one_window_per_order(spark):
 
     from pyspark.sql import Window
 
-    from conftest import sf_dir
+    from folders import sf_dir
     from repeatlens import schema as S
     from repeatlens.sources.tables import read_order_lines
 

@@ -1,12 +1,13 @@
-"""Physical plan shape: no Python in the hot path, no cartesian products, and
-cleaning that never puts all lines of one order into one task."""
+"""Physical plan shape: no Python in the hot path, no cartesian products, stored
+inputs, and cleaning that never puts all lines of one order into one task."""
 
 import re
 
 import pytest
 
-from conftest import sf_dir
+from folders import sf_dir
 from repeatlens import jobs
+from repeatlens.operators import clean, orders
 
 
 def plan(df) -> str:
@@ -20,13 +21,14 @@ def plan(df) -> str:
 )
 def test_no_python_or_cartesian(spark, job):
     text = plan(job(spark, sf_dir("sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in text
+    # Distinct products or rates meet the rule table once, after aggregation.
+    assert text.count("BroadcastNestedLoopJoin") == (job in (jobs.gateway_products, jobs.product_retention_tiers))
 
 
 def test_cleaning_never_gathers_an_order_in_one_task(spark):
-    df = jobs.customer_orders(spark, sf_dir("sf0.001"))
-    df.explain()  # plan is finalised without AQE re-planning
+    df = orders.customer_orders(clean.clean_line_items(jobs.Chain(spark, sf_dir("sf0.001")).raw))
     text = df._jdf.queryExecution().executedPlan().toString()
     # duplicates are found by hashing the whole content, not the order number
     assert re.search(r"Exchange hashpartitioning\(order_name#\d+, email#\d+, created_at#\d+", text)
@@ -39,7 +41,9 @@ def test_cleaning_never_gathers_an_order_in_one_task(spark):
     assert "Filter isnull(" in below and "Window" in below  # last line of each block only
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark):
-    df = jobs.brand_window_listing(spark, sf_dir("sf0.001"))
-    text = plan(df)
-    assert "FileScan parquet" in text
+def test_analyses_read_only_stored_columns(spark):
+    text = plan(jobs.monthly_order_volume(spark, sf_dir("sf0.001")))
+    assert "order_lines.parquet" not in text and "/stored/" in text
+    columns = re.findall(r"ReadSchema: struct<([^>]*)>", jobs.monthly_order_volume(spark, sf_dir("sf0.001"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert columns and all("products_purchased" not in c for c in columns)

@@ -43,7 +43,7 @@ def test_attribution_values(spark):
     assert one(spark, c, "pb_first_touch_brand: q\nfoo") == "q"
     assert one(spark, c, "pb_last_touch_brand: z") is None
     assert one(spark, c, "pb_first_touch_brand: \npb_last_touch_brand: z") == "pb_last_touch_brand: z"
-    assert one(spark, text.attribute_value(F.col("v"), "pb_first_touch_brand", strict=True), "pb_first_touch_brand:\nx") == ""
+    assert one(spark, text.attribute_value(F.col("v"), "pb_first_touch_brand", strict=True), "pb_first_touch_brand:\nx") is None
     assert one(spark, c, "") is None
 
 
