@@ -1,33 +1,44 @@
 """Runnable jobs: each reads the shop tables of a data folder and returns one result.
 
 Every job takes ``(spark, tables_dir)`` where ``tables_dir`` holds
-``order_lines.parquet`` and the parameter tables, runs the whole chain from the
-raw export rows, and returns a lazy DataFrame.
+``order_lines.parquet`` and the parameter tables.  Analyses start from the stored
+cleaned lines and order facts, which the first of them builds.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.operators import brand, clean, discount, kpi, orders, product, profile, retention, sequence, timing
+from repeatlens.plans.stored import stored_table_summary, stored_tables
 from repeatlens.sources.tables import ShopTables
 
 
 class Chain:
-    """The shared stages of one run: raw rows → cleaned lines → order facts → clean view."""
+    """The shared stages of one run: raw rows → cleaned lines → order facts → clean view.
+
+    Cleaned lines and order facts are stored on first use and read from then on.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.tables = ShopTables.load(spark, tables_dir)
+        self._place = spark, tables_dir
+
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        return stored_tables(*self._place)
 
     @property
     def raw(self) -> DataFrame:
         return self.tables.order_lines
 
     def clean(self) -> DataFrame:
-        return clean.clean_line_items(self.raw)
+        return self._stored[0]
 
     def orders(self) -> DataFrame:
-        return orders.customer_orders(self.clean())
+        return self._stored[1]
 
     def clean_orders(self) -> DataFrame:
         return orders.customer_orders_clean(self.orders(), self.tables.excluded_vendors)
@@ -93,6 +104,18 @@ def status_breakdown(spark, tables_dir):
     return profile.status_breakdown(Chain(spark, tables_dir).clean())
 
 
+def stored_analysis_tables(spark, tables_dir):
+    return stored_table_summary(spark, tables_dir)
+
+
+def last_touch_coverage(spark, tables_dir):
+    return profile.last_touch_coverage(Chain(spark, tables_dir).clean())
+
+
+def order_total_check(spark, tables_dir):
+    return orders.order_total_check(Chain(spark, tables_dir).clean())
+
+
 # --- order facts ------------------------------------------------------------------
 def customer_orders(spark, tables_dir):
     return Chain(spark, tables_dir).orders()

@@ -53,6 +53,16 @@ def customer_orders(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return agg.select(*S.CUSTOMER_ORDER_COLUMNS, *carry)
 
 
+def order_total_check(clean: DataFrame) -> DataFrame:
+    """Paid orders whose lines, gifts included, don't add up to the subtotal on their first line, or that have no subtotal."""
+    lines = clean.where((F.col("financial_status") == S.PAID_STATUS) & F.col("order_name").isNotNull())
+    first = F.min(F.struct("line_id", "subtotal"))["subtotal"]
+    revenue = F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast("decimal(38,2)")
+    agg = lines.groupBy("order_name").agg(F.count(F.lit(1)).alias("line_count"), revenue.alias("line_revenue"), first.alias("subtotal"))
+    agg = agg.withColumn("difference", (F.col("subtotal") - F.col("line_revenue")).cast("decimal(38,2)"))
+    return agg.where(F.col("difference").isNull() | (F.col("difference") != 0))
+
+
 def customer_orders_clean(orders: DataFrame, excluded_vendors: DataFrame) -> DataFrame:
     """Order facts without the vendors excluded from analysis (exact label match)."""
     excluded = sized_broadcast(excluded_vendors.select("vendor").distinct())
