@@ -341,16 +341,14 @@ def order_status_upsert(spark, tables_dir):
 
 
 def streaming_order_volume(spark, tables_dir):
-    """Stream the export rows file by file into the monthly order volume and read the result."""
+    """Stream the export rows into the monthly order volume and read the result."""
     from repeatlens.plans.incremental import state_folder
-    from repeatlens.streaming.order_volume import OrderVolumeStream, land_exports_for_stream
+    from repeatlens.streaming.order_volume import OrderVolumeStream
 
     t = ShopTables.load(spark, tables_dir)
-    root = state_folder(spark, tables_dir, "stream")
-    land_exports_for_stream(t.order_lines, t.export_files, f"{root}/inbox")
-    job = OrderVolumeStream(spark, f"{root}/job", t.excluded_vendors)
-    query = job.start(f"{root}/inbox/*", max_files_per_trigger=2)
-    query.awaitTermination()
+    job = OrderVolumeStream(spark, state_folder(spark, tables_dir, "stream"), t.excluded_vendors)
+    # As a pattern, since a stream takes a table in a single file no other way.
+    job.start(f"{tables_dir}/order_lines.parque[t]", max_files_per_trigger=2).awaitTermination()
     return job.current()
 
 

@@ -30,10 +30,25 @@ def analyses(clean: DataFrame, orders_all: DataFrame, coc: DataFrame, base: Data
         "monthly_order_volume": orders.monthly_order_volume(coc),
         "excluded_vendor_check": orders.excluded_vendor_check(orders_all),
         "top_products": orders.top_products(clean),
+        "aov_overall": orders.aov_overall(coc),
         "aov_by_vendor": orders.aov_by_vendor(coc),
+        "brand_window_listing": orders.brand_window_listing(coc),
+        "distinct_baskets": orders.distinct_baskets(coc),
+        "null_order_dates": orders.null_order_dates(coc),
+        "order_total_check": orders.order_total_check(clean),
+        "attribution_coverage": profile.attribution_coverage(clean),
+        "last_touch_coverage": profile.last_touch_coverage(clean),
+        "date_range": profile.date_range(clean),
+        "distinct_counts": profile.distinct_counts(clean),
+        "null_counts": profile.null_counts(clean),
+        "numeric_summary": profile.numeric_summary(tables.order_lines),
+        "vendor_value_counts": profile.vendor_value_counts(clean),
+        "duplicate_lines_by_file": clean_ops.duplicate_lines_by_file(tables.order_lines),
+        "vendor_spelling_audit": clean_ops.vendor_spelling_audit(tables.order_lines),
         "overall_retention": retention.overall_retention(coc),
         "new_vs_returning": retention.new_vs_returning(coc),
         "cohort_retention": cohorts,
+        "dense_cohort_retention": retention.dense_cohort_retention(coc),
         "cohort_retention_by_brand": retention.cohort_retention_by_brand(coc),
         "period_ceiling": retention.period_ceiling(cohorts),
         "retention_by_first_vendor": retention.retention_by_first_vendor(coc),
@@ -51,6 +66,7 @@ def analyses(clean: DataFrame, orders_all: DataFrame, coc: DataFrame, base: Data
         "order_frequency_by_acquisition": brand.order_frequency_by_acquisition(coc),
         "order_frequency_by_vendor": brand.order_frequency_by_vendor(coc),
         "first_product_retention_by_vendor": product.first_product_retention_by_vendor(coc, clean),
+        "first_product_retention_skincare": product.first_product_retention_by_vendor(coc, clean, vendor="lüma_skin", min_customers=50),
         "gateway_products": product.gateway_products(coc, tables.category_rules),
         "product_retention_tiers": tiers,
         "tier_rollup": product.tier_rollup(tiers),
