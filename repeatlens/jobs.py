@@ -207,6 +207,11 @@ def median_days_to_second(spark, tables_dir):
     return timing.median_days_to_second(Chain(spark, tables_dir).clean_orders())
 
 
+def second_order_curve(spark, tables_dir):
+    chain = Chain(spark, tables_dir)
+    return timing.second_order_curve(chain.clean_orders(), chain.customer_base())
+
+
 def approx_repurchase_quantiles(spark, tables_dir):
     return timing.approx_repurchase_quantiles(Chain(spark, tables_dir).clean_orders())
 
