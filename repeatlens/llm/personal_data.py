@@ -69,8 +69,13 @@ def disclosing_terms(rows: DataFrame, spans: DataFrame, min_contexts: int, min_s
 
     A neighbourhood is told by the two words on either side, so copies of a document count once.
     """
-    words = lambda c: F.filter(F.split(ascii_lower(F.regexp_replace(F.col(c), "^\\S+|\\S+$", "")), f"{BLANK}+"), lambda w: w != "")
-    near = spans.select(F.concat_ws(":", "kind", ascii_lower(F.col("match"))).alias("entity"), "version", F.reverse(words("before")).alias("left"), words("after").alias("right"))
+
+    def words(side: str, touching: str, far: str) -> Column:
+        """Whole words of one side: without what touches the entity and, if the text was cut off there, the far end."""
+        whole = F.when(F.char_length(side) < NEAR_CHARS, F.col(side)).otherwise(F.regexp_replace(side, far, ""))
+        return F.filter(F.split(ascii_lower(F.regexp_replace(whole, touching, "")), f"{BLANK}+"), lambda w: w != "")
+
+    near = spans.select(F.concat_ws(":", "kind", ascii_lower(F.col("match"))).alias("entity"), "version", F.reverse(words("before", "\\S+$", "^\\S+")).alias("left"), words("after", "^\\S+", "\\S+$").alias("right"))
     near = near.select("entity", "version", F.xxhash64(F.slice("left", 1, 2), F.slice("right", 1, 2)).alias("context"), F.explode(F.concat(F.slice("left", 1, NEAR_WORDS), F.slice("right", 1, NEAR_WORDS))).alias("term"))
     near = near.where(F.rlike("term", F.lit(r"^[\p{L}'-]{3,}$")))
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("version").alias("with_entity")).where(F.col("contexts") >= min_contexts)

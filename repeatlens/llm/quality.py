@@ -49,8 +49,9 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & 0x1FFFF, np.searchsorted(keys >> 17, np.arange(len(size) + 1))
 
 
-def train(texts: list[str], good: list[bool], epochs: int = 12, rate: float = 0.2, least: int = 5, decay: float = 1e-4, seed: int = 3) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic classifier; features in fewer than ``least`` texts stay at 0."""
+def train(texts: list[str], good: list[bool], epochs: int = 20, rate: float = 0.5, decay: float = 1e-4, seed: int = 3) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic classifier; features in too few texts to learn from stay at 0."""
+    least = max(5, len(texts) // 150)
     rng = np.random.default_rng(seed)
     bags: list[np.ndarray] = []
     for batch in slices([pa.record_batch({"text": pa.array(texts, pa.string())})], "text"):
@@ -59,11 +60,13 @@ def train(texts: list[str], good: list[bool], epochs: int = 12, rate: float = 0.
     known = sum((np.bincount(bag, minlength=1 << 17) for bag in bags), np.zeros(1 << 17, np.int64)) >= least
     bags = [bag[known[bag]] for bag in bags]
     truth = np.array(good, float)
+    share = truth.mean() if 0 < truth.mean() < 1 else 0.5
+    worth = np.where(truth == 1, 0.5 / share, 0.5 / (1 - share))  # both kinds count alike, however rare one is
     weights, squares, bias = np.zeros(1 << 17), np.full(1 << 17, 1e-2), 0.0
     for _ in range(epochs):
         for k in rng.permutation(len(bags)):
             bag = bags[k]
-            error = 1 / (1 + np.exp(-np.clip(weights[bag].sum() + bias, -30, 30))) - truth[k]
+            error = worth[k] * (1 / (1 + np.exp(-np.clip(weights[bag].sum() + bias, -30, 30))) - truth[k])
             squares[bag] += error**2
             weights[bag] -= rate * (error / np.sqrt(squares[bag]) / 10 + decay * weights[bag])
             bias -= rate * 0.01 * error

@@ -148,7 +148,8 @@ def test_language_of_texts_without_letters(spark, docs):
 
 
 def test_quality_keeps_good_documents(spark):
-    path = sf_dir("sf0.01")
+    """Learned from half of the labels, judged on the other half; toxic texts show by single words, which takes some thousand labels."""
+    path = sf_dir("sf0.1")
     labels = spark.read.parquet(f"{path}/labels.parquet").groupBy("doc_id").agg(F.min(F.expr("quality = 1 and toxic = 0")).alias("good"))
     half = labels.where("doc_id % 2 = 0")
     scored = quality.quality(spark.read.parquet(f"{path}/documents.parquet"), half, site="source", section="lang").join(labels.where("doc_id % 2 = 1"), "doc_id")
