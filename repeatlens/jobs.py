@@ -321,28 +321,28 @@ STATUS_COLUMNS = (
 )
 
 
-def _incremental_shop(spark, tables_dir, files_per_batch: int = 2):
+def _incremental_shop(spark, tables_dir, keeps, files_per_batch: int = 2):
     from repeatlens.plans.incremental import IncrementalShop, state_folder
 
     t = ShopTables.load(spark, tables_dir)
-    shop = IncrementalShop(spark, state_folder(spark, tables_dir))
+    shop = IncrementalShop(spark, state_folder(spark, tables_dir, f"incremental-{keeps}", t.excluded_vendors), keeps=(keeps,))
     shop.run(t.order_lines, t.export_files, t.excluded_vendors, files_per_batch=files_per_batch)
     return shop
 
 
 def incremental_export_ingest(spark, tables_dir):
     """Process the export files batch by batch into the stored cleaned table and read it back."""
-    return _incremental_shop(spark, tables_dir).clean_table().select(*INGEST_COLUMNS)
+    return _incremental_shop(spark, tables_dir, "customers").table("clean").select(*INGEST_COLUMNS)
 
 
 def customer_base_upsert(spark, tables_dir):
     """Keep the stored customer table current batch by batch and read it back."""
-    return _incremental_shop(spark, tables_dir).customer_table().select(*UPSERT_BASE_COLUMNS)
+    return _incremental_shop(spark, tables_dir, "customers").table("customers").select(*UPSERT_BASE_COLUMNS)
 
 
 def order_status_upsert(spark, tables_dir):
     """Merge each batch's order headers into the stored status table and read it back."""
-    return _incremental_shop(spark, tables_dir).status_table().select(*STATUS_COLUMNS)
+    return _incremental_shop(spark, tables_dir, "status").table("status").select(*STATUS_COLUMNS)
 
 
 def streaming_order_volume(spark, tables_dir):
@@ -351,7 +351,7 @@ def streaming_order_volume(spark, tables_dir):
     from repeatlens.streaming.order_volume import OrderVolumeStream
 
     t = ShopTables.load(spark, tables_dir)
-    job = OrderVolumeStream(spark, state_folder(spark, tables_dir, "stream"), t.excluded_vendors)
+    job = OrderVolumeStream(spark, state_folder(spark, tables_dir, "stream", t.excluded_vendors), t.excluded_vendors)
     # As a pattern, since a stream takes a table in a single file no other way.
     job.start(f"{tables_dir}/order_lines.parque[t]", max_files_per_trigger=2).awaitTermination()
     return job.current()

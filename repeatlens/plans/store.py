@@ -1,13 +1,17 @@
-"""Append-only, batch-versioned state for restartable jobs.
-
-Each processed batch writes its outputs under a fresh attempt folder and then
-commits by writing a small commit record.  A batch counts as done only when its
-commit record is complete (Spark's ``_SUCCESS`` marker), so a run stopped at any
-point is resumed by redoing uncommitted batches into new attempt folders.
-Nothing is deleted or overwritten; superseded versions are simply not read.
-
-Tables are hash-bucketed (``bucket`` partition column); the current version of a
-table is, per bucket, the output of the latest committed batch that rebuilt it.
+"""Append-only, versioned tables for restartable jobs.
+
+Each batch writes its outputs under a fresh attempt folder and then commits by
+writing a small commit record.  A batch counts as done only when its commit
+record is complete, so a run stopped at any point is resumed by redoing
+uncommitted batches into new attempt folders.  Nothing is deleted or
+overwritten; superseded versions are simply not read.
+
+Every stored row has a ``key`` (a 64-bit hash).  A batch rebuilds all rows of the
+keys that it changes and lists these keys in a table of their own.  The current
+version of a table is, for each key, the rows from the last batch that lists it;
+a key listed without rows is gone.  Two names with the same hash are always
+rebuilt together, so equal hashes do no harm.  Now and then ``compact`` writes the
+current version as a whole, and older batches are no longer read.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def batch_label(batch: int) -> str:
+    return f"b{batch:09d}"
+
+
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,67 +59,65 @@ class BatchStore:
     def _read_text(self, path: str) -> str:
         fs, p = self._fs(path)
         stream = fs.open(p)
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
+        text = bytes(stream.readAllBytes()).decode("utf-8")
+        stream.close()
+        return text
 
     # --- commits ---------------------------------------------------------------------
-    def commits(self) -> dict[int, dict]:
-        """Committed batches: batch number → commit record."""
-        done: dict[int, dict] = {}
+    def commits(self) -> dict[str, dict]:
+        """Commit records by label, in the order in which they apply."""
+        done: dict[str, dict] = {}
         base = f"{self.root}/_commits"
-        for name in self._children(base):
-            batch = int(name.split("-")[0])
-            if batch in done or not self.exists(f"{base}/{name}/_SUCCESS"):
-                continue
-            done[batch] = json.loads(self._read_text(f"{base}/{name}/record.json"))
+        for attempt in self._children(base):
+            label = attempt.split("-")[0]
+            if label not in done and self.exists(f"{base}/{attempt}/_SUCCESS"):
+                done[label] = json.loads(self._read_text(f"{base}/{attempt}/record.json"))
         return done
 
-    def new_attempt(self, batch: int) -> str:
-        return f"{batch:06d}-{uuid.uuid4().hex[:12]}"
+    def new_attempt(self, label: str) -> str:
+        return f"{label}-{uuid.uuid4().hex[:12]}"
 
     def path(self, table: str, attempt: str) -> str:
         return f"{self.root}/{table}/attempt={attempt}"
 
-    def write(self, df: DataFrame, table: str, attempt: str) -> str:
-        """Write a bucketed table version (``df`` has an int ``bucket`` column)."""
+    def write(self, df: DataFrame, table: str, attempt: str) -> DataFrame:
+        """Write a batch's rows of ``table`` and read them back."""
         path = self.path(table, attempt)
-        df.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        return path
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
-    def commit(self, batch: int, attempt: str, record: dict) -> None:
+    def commit(self, attempt: str, record: dict) -> dict:
         base = f"{self.root}/_commits/{attempt}"
-        self._write_text(f"{base}/record.json", json.dumps({**record, "batch": batch, "attempt": attempt}))
+        record = {**record, "attempt": attempt}
+        self._write_text(f"{base}/record.json", json.dumps(record))
         self._write_text(f"{base}/_SUCCESS", "")
+        return record
+
+    # --- reading -----------------------------------------------------------------------
+    def rows(self, table: str, commits: dict[str, dict]) -> DataFrame | None:
+        """All committed rows of ``table`` with the ``attempt`` that wrote them, from the last whole version on."""
+        attempts: list[str] = []
+        for _, record in sorted(commits.items()):
+            if table in record["tables"]:
+                attempts = [record["attempt"]] if record.get("whole") else [*attempts, record["attempt"]]
+        if not attempts:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*[self.path(table, a) for a in attempts])
 
-    # --- reading current versions ------------------------------------------------------
-    def _read(self, table: str, paths: list[str], columns: list[str]) -> DataFrame | None:
-        paths = [p for p in paths if self.exists(p)]
-        if not paths:
+    def current(self, table: str, keys: str, commits: dict[str, dict]) -> DataFrame | None:
+        """The rows of ``table`` that the last batch listing their key in ``keys`` wrote."""
+        rows = self.rows(table, commits)
+        if rows is None:
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
-        return df.select(*columns, F.col("bucket").cast("int").alias("bucket"))
-
-    def read_current(self, table: str, commits: dict[int, dict], columns: list[str]) -> DataFrame | None:
-        """Per bucket, the version written by the latest committed batch that rebuilt it."""
-        latest: dict[int, str] = {}
-        for batch in sorted(commits):
-            rec = commits[batch]
-            for b in rec.get("rebuilt", {}).get(table, []):
-                latest[b] = rec["attempt"]
-        paths = [f"{self.path(table, att)}/bucket={b}" for b, att in sorted(latest.items())]
-        return self._read(table, paths, columns)
-
-    def read_all(self, table: str, commits: dict[int, dict], buckets: list[int], columns: list[str]) -> DataFrame | None:
-        """Union of an append-only ``table`` over all committed batches, for ``buckets``."""
-        paths = [
-            f"{self.path(table, commits[batch]['attempt'])}/bucket={b}" for batch in sorted(commits) for b in buckets
-        ]
-        return self._read(table, paths, columns)
+        latest = self.rows(keys, commits).groupBy("key").agg(F.max("attempt").alias("attempt"))
+        return rows.join(latest, ["key", "attempt"], "left_semi")
+
+    def compact(self, tables: dict[str, str]) -> None:
+        """Write the current version of ``tables`` (table → its table of keys) as a whole."""
+        commits = self.commits()
+        attempt = self.new_attempt(f"{max(commits)}w")  # sorts right after the last batch
+        for table, keys in tables.items():
+            self.write(self.current(table, keys, commits).drop("attempt"), table, attempt)
+        for keys in set(tables.values()):
+            self.write(self.rows(keys, commits).select("key").distinct(), keys, attempt)
+        self.commit(attempt, {"files": {}, "tables": [*tables, *set(tables.values())], "whole": True})
