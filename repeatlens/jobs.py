@@ -11,9 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.operators import brand, clean, discount, kpi, orders, product, profile, retention, sequence, timing
+from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, sequence, timing
 from repeatlens.plans.stored import stored_table_summary, stored_tables
-from repeatlens.sources.tables import ShopTables
+from repeatlens.sources.sinks import export_customer_base, publish
+from repeatlens.sources.tables import ShopTables, parse_export_records, pin_utc
 
 
 class Chain:
@@ -267,6 +268,16 @@ def first_product_retention_skincare(spark, tables_dir):
     return product.first_product_retention_by_vendor(c.clean_orders(), c.clean(), vendor="lüma_skin", min_customers=50)
 
 
+def bundle_candidates(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return baskets.bundle_candidates(c.clean_orders(), c.clean())
+
+
+def restock_calendar(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return baskets.restock_calendar(c.clean_orders(), c.clean())
+
+
 def product_retention_tiers(spark, tables_dir):
     c = Chain(spark, tables_dir)
     return product.product_retention_tiers(c.clean_orders(), c.clean(), c.tables.retention_tiers)
@@ -287,6 +298,17 @@ def customer_base(spark, tables_dir):
     return Chain(spark, tables_dir).customer_base()
 
 
+def customer_base_export(spark, tables_dir, fmt="parquet"):
+    """Publish the customer table as Parquet or CSV under the shared state folder and read it back."""
+    from repeatlens.plans.incremental import state_folder
+
+    return export_customer_base(customer_base(spark, tables_dir), state_folder(spark, tables_dir, "customer-export"), fmt)
+
+
+def customer_identity_map(spark, tables_dir):
+    return identity.customer_identity_map(ShopTables.load(spark, tables_dir).order_lines)
+
+
 def kpi_portfolio_ltv(spark, tables_dir):
     return kpi.kpi_portfolio_ltv(Chain(spark, tables_dir).customer_base())
 
@@ -307,6 +329,16 @@ def kpi_cell_summary(spark, tables_dir):
     return kpi.kpi_cell_summary(Chain(spark, tables_dir).customer_base())
 
 
+# --- loading -------------------------------------------------------------------------
+def csv_export_load(spark, tables_dir):
+    """Land the CSV exports kept as text tables as a table of raw export rows and read it back."""
+    from repeatlens.plans.incremental import state_folder
+
+    pin_utc(spark)
+    headers, records = (spark.read.parquet(f"{tables_dir}/export_{part}.parquet") for part in ("headers", "records"))
+    return spark.read.parquet(publish(parse_export_records(headers, records), state_folder(spark, tables_dir, "order-lines")))
+
+
 # --- incremental ingest and upserts -------------------------------------------------
 INGEST_COLUMNS = (
     "line_id", "export_file", "order_name", "email", "paid_at", "financial_status", "vendor", "lineitem_name",

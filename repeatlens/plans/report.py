@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from repeatlens.operators import brand, discount, kpi, orders, product, profile, retention, sequence, timing
+from repeatlens.operators import baskets, brand, discount, identity, kpi, orders, product, profile, retention, sequence, timing
 from repeatlens.operators import clean as clean_ops
-from repeatlens.sources.sinks import export_customer_base, write_table
+from repeatlens.sources.sinks import export_customer_base, published, write_table
 from repeatlens.sources.tables import ShopTables
 
 
@@ -70,6 +70,9 @@ def analyses(clean: DataFrame, orders_all: DataFrame, coc: DataFrame, base: Data
         "gateway_products": product.gateway_products(coc, tables.category_rules),
         "product_retention_tiers": tiers,
         "tier_rollup": product.tier_rollup(tiers),
+        "bundle_candidates": baskets.bundle_candidates(coc, clean),
+        "restock_calendar": baskets.restock_calendar(coc, clean),
+        "customer_identity_map": identity.customer_identity_map(tables.order_lines),
         "kpi_cell_summary": kpi.kpi_cell_summary(base),
         "kpi_portfolio_ltv": kpi.kpi_portfolio_ltv(base),
         "kpi_repeat_interval": kpi.kpi_repeat_interval(base),
@@ -94,9 +97,8 @@ def run_report(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame
     orders_all = land(orders.customer_orders(clean), "customer_orders")
     coc = orders.customer_orders_clean(orders_all, tables.excluded_vendors)
     base = sequence.customer_base(coc)
-    base_path = export_customer_base(base, f"{out}/customer_base")
-    written.append(("customer_base", base_path))
-    base = spark.read.parquet(base_path).drop("days_to_second_order_seconds")
+    base = export_customer_base(base, f"{out}/customer_base").drop("seconds_to_second_order")
+    written.append(("customer_base", published(spark, f"{out}/customer_base")))
 
     for name, df in analyses(clean, orders_all, coc, base, tables).items():
         written.append((name, write_table(df, f"{out}/{name}")))

@@ -5,40 +5,68 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from repeatlens.functions.dates import interval_seconds
+
+
+# Quotes are doubled, blanks kept and times given to the microsecond, as CSV readers
+# outside Spark expect.  A missing value is an empty field, an empty text is "".
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write a result table, replacing any earlier version at ``path``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write a result table to the new folder ``path``."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        # Quotes are doubled and blanks kept, as CSV readers outside Spark expect.
-        writer = writer.options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer = writer.options(**CSV_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
 
 
-def export_customer_base(base: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Export the one-row-per-customer table for the dashboard tool.
+def publish(df: DataFrame, home: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the new version of the table in ``home``; ``published`` then names it instead of the one before.
+
+    Readers of an earlier version aren't disturbed: its files stay.
+    """
+    path = write_table(df, f"{home}/{fmt}-{uuid.uuid4().hex}", fmt)
+    version = df.sparkSession.createDataFrame([(time.time_ns(), path)], "written bigint, path string")
+    version.coalesce(1).write.mode("append").parquet(f"{home}/versions")
+    return path
+
+
+def published(spark: SparkSession, home: str) -> str:
+    """Folder of the latest version of the table in ``home``."""
+    return spark.read.parquet(f"{home}/versions").orderBy(F.desc("written")).first()["path"]
+
+
+def export_customer_base(base: DataFrame, home: str, fmt: str = "parquet") -> DataFrame:
+    """Publish the one-row-per-customer table for the dashboard tool and read it back.
 
-    Intervals have no CSV/BI representation, so the export adds the gap to the
-    second order in seconds next to the interval itself.
+    Dashboard tools don't read intervals, so the gap to the second order is also given in seconds.
     """
-    from pyspark.sql import functions as F
-
-    out = base.withColumn(
-        "days_to_second_order_seconds",
-        F.expr("extract(SECOND FROM days_to_second_order)")
-        + F.expr("extract(MINUTE FROM days_to_second_order)") * 60
-        + F.expr("extract(HOUR FROM days_to_second_order)") * 3600
-        + F.expr("extract(DAY FROM days_to_second_order)") * 86400,
-    )
+    seconds = interval_seconds(F.col("second_order_date"), F.col("first_order_date"))
+    out = base.withColumn("seconds_to_second_order", seconds)
+    publish(out, home, fmt)
+    reader = base.sparkSession.read.schema(out.schema).format(fmt)
     if fmt == "csv":
-        out = out.drop("days_to_second_order")
-    return write_table(out, path, fmt)
+        # With a fixed separator, other line breaks in texts stay as they are.  An empty
+        # field reads as ``nullValue``, which must differ from an empty text.
+        reader = reader.options(**CSV_FORMAT, multiLine=True, lineSep="\n", nullValue="\0missing", emptyValue="")
+    return reader.load(published(base.sparkSession, home))
 
 
 def shared_state_dir(spark: SparkSession) -> str:

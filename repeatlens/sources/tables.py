@@ -92,6 +92,33 @@ def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def parse_export_records(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """Raw export rows from CSV text kept as tables: ``headers`` (export_file, header) and ``records`` (record_id,
+    export_file, record).
+
+    Fields go to their columns by the header names of their file, in any order.  A column that a header lacks is null, and so
+    is an empty field.  ``line_id`` is the record's id.
+    """
+    width = headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))).first()[0] or 0
+    fields = [f"f{i}" for i in range(width + 1)]
+    csv = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
+
+    def split(text: str) -> F.Column:
+        parsed = F.from_csv(text, ", ".join(f"{f} string" for f in fields), csv)
+        return F.array(*[parsed[f] for f in fields])
+
+    content = [f for f in S.ORDER_LINES.fields if f.name not in S.ROW_ORIGIN_COLUMNS]
+    names = headers.select("export_file", split("header").alias("names"))
+    places = names.select("export_file", *[F.array_position("names", h).alias(f.name) for h, f in zip(EXPORT_HEADERS, content)])
+    rows = records.select("record_id", "export_file", split("record").alias("fields")).join(places, "export_file")
+
+    def value(field) -> F.Column:
+        text = F.nullif(F.get("fields", F.col(field.name).cast("int") - 1), F.lit(""))
+        return text.cast(field.dataType).alias(field.name)
+
+    return rows.select(F.col("record_id").alias("line_id"), "export_file", *[value(f) for f in content])
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The shop tables of one data folder."""

@@ -1,7 +1,7 @@
 """Each job with the reference SQL that states its result."""
 
 from repeatlens import jobs
-from repeatlens.operators import brand, clean, discount, kpi, orders, product, profile, retention, timing
+from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, timing
 
 CASES = {
     "clean_line_items": (jobs.clean_line_items, clean.CLEAN_LINE_ITEMS_SQL),
@@ -48,6 +48,9 @@ CASES = {
     "order_frequency_by_vendor": (jobs.order_frequency_by_vendor, brand.ORDER_FREQUENCY_BY_VENDOR_SQL),
     "first_product_retention_by_vendor": (jobs.first_product_retention_by_vendor, product.FIRST_PRODUCT_RETENTION_BY_VENDOR_SQL),
     "first_product_retention_skincare": (jobs.first_product_retention_skincare, product.FIRST_PRODUCT_RETENTION_SKINCARE_SQL),
+    "bundle_candidates": (jobs.bundle_candidates, baskets.BUNDLE_CANDIDATES_SQL),
+    "restock_calendar": (jobs.restock_calendar, baskets.RESTOCK_CALENDAR_SQL),
+    "customer_identity_map": (jobs.customer_identity_map, identity.CUSTOMER_IDENTITY_MAP_SQL),
     "product_retention_tiers": (jobs.product_retention_tiers, product.PRODUCT_RETENTION_TIERS_SQL),
     "tier_rollup": (jobs.tier_rollup, product.TIER_ROLLUP_SQL),
     "gateway_products": (jobs.gateway_products, product.GATEWAY_PRODUCTS_SQL),
