@@ -61,16 +61,22 @@ FILL_BLOCK = 1 << 16
 def _forward_fill(rows: DataFrame, cols=S.FORWARD_FILLED, block: int = FILL_BLOCK) -> DataFrame:
     """Each null order field takes the value of the nearest earlier line of its order.
 
-    Rows must have a non-null ``order_name``.  Orders are cut into blocks of
-    ``line_id`` (``line_id div block``) and filled per block; the value a block
-    inherits from the blocks before it is joined back from a table of block ends.
+    Orders are cut into blocks of ``line_id`` (``line_id div block``) and filled per
+    block; the value a block inherits from the blocks before it is joined back from a
+    table of block ends.  Lines without an order number have no order to fill from:
+    they pass through the same blocks unchanged.
     """
     blocked = rows.withColumn("_block", F.expr(f"line_id div {int(block)}"))
     inside = Window.partitionBy("order_name", "_block").orderBy("line_id")
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = F.col("order_name").isNotNull()
+
+    def filled(c: str) -> F.Column:
+        return F.when(named, F.last(c, ignorenulls=True).over(running)).otherwise(F.col(c)).alias(c)
+
     local = blocked.select(
-        *[(F.last(c, ignorenulls=True).over(running).alias(c) if c in cols else F.col(c)) for c in blocked.columns],
-        F.lead("line_id").over(inside).isNull().alias("_block_end"),
+        *[filled(c) if c in cols else F.col(c) for c in blocked.columns],
+        (named & F.lead("line_id").over(inside).isNull()).alias("_block_end"),
     )
     before = Window.partitionBy("order_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = local.where("_block_end").select(
@@ -111,15 +117,8 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def clean_with_copies(raw: DataFrame, carry: tuple[str, ...] = (), fill_block: int = FILL_BLOCK) -> DataFrame:
-    """Cleaned line items plus ``_copies``, the number of raw rows each one replaces.
-
-    Lines without an order number have no order to fill from and pass through
-    the fill unchanged.
-    """
-    unique = _dedup(raw.where(~is_empty_row(raw)), carry)
-    named = _forward_fill(unique.where(F.col("order_name").isNotNull()), block=fill_block)
-    unnamed = unique.where(F.col("order_name").isNull())
-    return _features(named.unionByName(unnamed))
+    """Cleaned line items plus ``_copies``, the number of raw rows each one replaces."""
+    return _features(_forward_fill(_dedup(raw.where(~is_empty_row(raw)), carry), block=fill_block))
 
 
 def clean_line_items(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

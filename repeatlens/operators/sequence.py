@@ -5,13 +5,12 @@ own a large share of all orders, so nothing here is a window partitioned by
 customer alone.  Per-customer facts are mergeable aggregates (``count``,
 ``min(struct(...))``, ``sum``) that combine map-side before the exchange; facts
 reach the orders through a join on customer_id, whose hot partitions AQE splits
-(the fact side holds one row per customer).  Consecutive-order gaps use a window
-per (customer, day) plus a small window over each customer's active days.
+(the fact side holds one row per customer).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens import schema as S
@@ -81,38 +80,6 @@ def second_order_dates(seq: DataFrame) -> DataFrame:
     return seq.where(~F.col("is_first")).groupBy("customer_id").agg(F.min("order_date").alias("second_order_date"))
 
 
-def next_order_dates(coc: DataFrame, unit: str = "day") -> DataFrame:
-    """Each clean order with the order_date of the customer's next order (null for the last).
-
-    Orders are ordered per customer by (order_date, order_name).  The next order
-    is found inside the same ``unit`` bucket by a window over (customer, bucket);
-    for the last order of a bucket it is the first order of the customer's next
-    active bucket, from a window over the (few) active buckets per customer.
-    """
-    o = coc.select("customer_id", "order_name", "order_date", "vendor").withColumn(
-        "_bucket", F.date_trunc(unit, "order_date")
-    )
-    within = Window.partitionBy("customer_id", "_bucket").orderBy(*rank_order())
-    o = o.withColumn("_next_in", F.lead("order_date").over(within))
-    buckets = o.groupBy("customer_id", "_bucket").agg(F.min("order_date").alias("_bucket_first"))
-    across = Window.partitionBy("customer_id").orderBy("_bucket")
-    buckets = buckets.select(
-        F.col("customer_id").alias("_cid"),
-        F.col("_bucket").alias("_b"),
-        F.lead("_bucket_first").over(across).alias("_next_bucket"),
-    )
-    joined = o.join(
-        buckets, o["customer_id"].eqNullSafe(buckets["_cid"]) & (o["_bucket"] == buckets["_b"]), "inner"
-    )
-    return joined.select(
-        "customer_id",
-        "order_name",
-        "order_date",
-        "vendor",
-        F.coalesce("_next_in", "_next_bucket").alias("next_order_date"),
-    )
-
-
 def customer_base(coc: DataFrame) -> DataFrame:
     """One row per identified customer: first and second order, totals, repeat revenue,
     brands bought and the cross-shopper flag (the dashboard base table)."""

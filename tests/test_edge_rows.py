@@ -124,12 +124,13 @@ def test_gaps_and_second_order(spark):
     assert base["distinct_brands_purchased"] == 2 and base["is_cross_shopper"] == 1
 
 
-def test_next_order_across_day_buckets(spark):
-    rows = [header(f"#{i}", "a@x.test", "Verde Home", "Gel", 5, t) for i, t in enumerate(
-        ["2024-01-01T01:00:00", "2024-01-01T05:00:00", "2024-01-04T05:00:00", "2024-01-04T06:00:00", "2024-02-01T00:00:00"])]
-    nxt = {r["order_name"]: r["next_order_date"] for r in sequence.next_order_dates(_coc(spark, rows)).collect()}
-    naive = lambda t: ts(t).replace(tzinfo=None)  # collected timestamps are naive UTC
-    assert nxt["#1"] == naive("2024-01-04T05:00:00") and nxt["#3"] == naive("2024-02-01T00:00:00") and nxt["#4"] is None
+def test_gaps_run_from_the_last_order_of_a_day(spark):
+    """For guests too, who are one customer."""
+    times = ["2024-01-01T01:00:00", "2024-01-01T05:00:00", "2024-01-04T05:00:00", "2024-01-04T06:00:00", "2024-02-01T00:00:00"]
+    for email in ("a@x.test", None):
+        rows = [header(f"#{i}", email, brand_name, "Gel", 5, t) for i, (t, brand_name) in enumerate(zip(times, "ABCDE"))]
+        gaps = timing.repurchase_gaps(_coc(spark, rows)).select("vendor", "gap_days").collect()
+        assert sorted(map(tuple, gaps)) == [("b", 3), ("d", 27)]
 
 
 def test_discount_conditioning(spark):
