@@ -19,6 +19,7 @@ from repeatlens.llm.language import labelled_sample
 from repeatlens.llm.storage import landed
 
 WORDS = 1 << 16
+LEAST_TEXTS, LEAST_DEVIATIONS = 5, 4
 BINS = 16
 _KIND = np.zeros(256, np.int8)  # 0 lower case and other scripts, then upper case, digit, sign, white space
 _KIND[ord("A") : ord("Z") + 1] = 1
@@ -49,18 +50,27 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & 0x1FFFF, np.searchsorted(keys >> 17, np.arange(len(size) + 1))
 
 
-def train(texts: list[str], good: list[bool], epochs: int = 20, rate: float = 0.5, decay: float = 1e-4, seed: int = 3) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic classifier; features in too few texts to learn from stay at 0."""
-    least = max(5, len(texts) // 150)
+def train(texts: list[str], good: list[bool], kinds: list[str], epochs: int = 20, rate: float = 0.5, decay: float = 1e-4, seed: int = 3) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic classifier.
+
+    Features in fewer than ``LEAST_TEXTS`` texts stay at 0, and so do those that texts of each of the ``kinds`` have about as often as
+    all texts.  A rare word that only toxic texts have is learned, while rare words that tell nothing can't outvote it.
+    """
     rng = np.random.default_rng(seed)
     bags: list[np.ndarray] = []
     for batch in slices([pa.record_batch({"text": pa.array(texts, pa.string())})], "text"):
         found, starts = features(batch.column("text"))
         bags += np.split(found.astype(np.int32), starts[1:-1])
-    known = sum((np.bincount(bag, minlength=1 << 17) for bag in bags), np.zeros(1 << 17, np.int64)) >= least
-    bags = [bag[known[bag]] for bag in bags]
     truth = np.array(good, float)
     share = truth.mean() if 0 < truth.mean() < 1 else 0.5
+    names, kind = np.unique(kinds, return_inverse=True)
+    by_kind = np.zeros((len(names), 1 << 17))
+    for bag, k in zip(bags, kind, strict=True):
+        by_kind[k, bag] += 1
+    seen, usual = by_kind.sum(0), (np.bincount(kind) / len(kind))[:, None]
+    telling = np.abs(by_kind - seen * usual) >= LEAST_DEVIATIONS * np.sqrt(seen * usual * (1 - usual))
+    known = (seen >= LEAST_TEXTS) & telling.any(0)
+    bags = [bag[known[bag]] for bag in bags]
     worth = np.where(truth == 1, 0.5 / share, 0.5 / (1 - share))  # both kinds count alike, however rare one is
     weights, squares, bias = np.zeros(1 << 17), np.full(1 << 17, 1e-2), 0.0
     for _ in range(epochs):
@@ -104,18 +114,20 @@ def shrunk(scores: DataFrame) -> DataFrame:
 def quality(docs: DataFrame, labels: DataFrame, site: str, section: str, doc_id: str = "doc_id", text: str = "text", rows: int = 3000, least: float = 0.5) -> DataFrame:
     """Per document: ``text_score`` (its text alone), ``section_rate``, ``score`` (both together) and ``kept``.
 
-    ``labels`` has ``doc_id`` and a boolean ``good``; the classifier learns from at most ``rows`` labelled documents of
-    either kind, whole texts.  Site statistics cover every document.  ``kept`` means a score of ``least`` or more.  A null text counts as empty.  Null sites
+    ``labels`` has ``doc_id``, a boolean ``good`` and, if known, a boolean ``toxic``.  The classifier learns from at most ``rows`` labelled documents
+    each of the good, the toxic and the other bad ones, whole texts; toxic ones are few and differ by single words, so they are drawn by themselves.  Site statistics cover every document.  ``kept`` means a score of ``least`` or more.  A null text counts as empty.  Null sites
     are one site.  Without labels of both kinds every text scores 0.5 and is kept.  Documents with contradicting labels count as bad.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(site).alias("site"), F.col(section).alias("section"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    judged = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    toxic = F.coalesce(F.max("toxic"), F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    judged = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"), toxic.alias("toxic"))
+    judged = judged.select("doc_id", "good", F.when(F.col("good"), "good").when(F.col("toxic"), "toxic").otherwise("bad").alias("kind"))
     known = named.select("doc_id", "text").join(judged, "doc_id")
-    picked = labelled_sample(judged, "doc_id", "good", rows, 2)
+    picked = labelled_sample(judged, "doc_id", "kind", rows, 3)
     sample = sorted(known.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").collect(), key=lambda r: (r["doc_id"], r["text"]))
     weights, bias = np.zeros(1 << 17), 0.0
     if len({r["good"] for r in sample}) == 2:
-        weights, bias = train([r["text"] for r in sample], [r["good"] for r in sample])
+        weights, bias = train([r["text"] for r in sample], [r["good"] for r in sample], [r["kind"] for r in sample])
     kind = named.drop("text").schema.add("text_score", "double")
     scores = landed(named.mapInArrow(partial(_scored, weights=weights, bias=bias), kind), "text-scores")
     rates = shrunk(scores).withColumnsRenamed({"site": "of_site", "section": "of_section"})
@@ -128,5 +140,6 @@ def quality(docs: DataFrame, labels: DataFrame, site: str, section: str, doc_id:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are worth training on: good ones that aren't toxic, judged by text, source and language."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", good.alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return quality(spark.read.parquet(f"{tables_dir}/documents.parquet"), labels, site="source", section="lang")

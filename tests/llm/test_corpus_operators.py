@@ -157,6 +157,29 @@ def test_quality_keeps_good_documents(spark):
     assert shares[True] > 0.9 and shares[False] < 0.5
 
 
+def test_quality_learns_rare_telling_words():
+    """Made-up texts: each toxic one is marked by a single word, which 12 of 3000 texts have."""
+    rng = np.random.default_rng(4)
+    prose = lambda: " ".join(f"word{k}" for k in rng.integers(0, 300, 40))
+    texts = [prose() for _ in range(1500)] + [f"spam {prose()}" for _ in range(300)] + [f"grobian{k % 100} {prose()}" for k in range(1200)]
+    weights, bias = quality.train(texts, [True] * 1500 + [False] * 1500, ["good"] * 1500 + ["bad"] * 300 + ["toxic"] * 1200)
+    unseen = pa.record_batch({"text": pa.array([f"grobian{k} {prose()}" for k in range(50)] + [prose() for _ in range(50)])})
+    kept = next(quality._scored([unseen], weights, bias)).column("text_score").to_numpy() >= 0.5
+    assert kept[:50].mean() < 0.1 and kept[50:].mean() > 0.9
+
+
+def test_quality_draws_toxic_documents_by_themselves(spark):
+    """Made-up texts: toxic ones are a fiftieth of the bad ones, and the sample is small."""
+    rng = np.random.default_rng(4)
+    prose = lambda: " ".join(f"word{k}" for k in rng.integers(0, 300, 40))
+    kinds = ["good"] * 1000 + ["spam"] * 3000 + ["grobian"] * 60
+    rows = [(i, f"{'' if kind == 'good' else kind} {prose()}", kind, "a") for i, kind in enumerate(kinds)] + [(9000 + i, f"grobian {prose()}", "unseen", "a") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string, site string")
+    labels = docs.where("kind != 'unseen'").selectExpr("doc_id", "kind = 'good' as good", "kind = 'grobian' as toxic")
+    kept = quality.quality(docs, labels, site="site", section="site", rows=100).where("kept")
+    assert kept.where("doc_id >= 9000").count() < 10 and kept.where("doc_id < 1000").count() > 900
+
+
 def test_sparse_sections_shrink_toward_the_corpus(spark):
     rows = [("a", "x", 0.9)] * 500 + [("b", "x", 0.3)] * 500 + [("b", "y", 0.9)]
     rates = {(r["site"], r["section"]): r["section_rate"] for r in quality.shrunk(spark.createDataFrame(rows, "site string, section string, text_score double")).collect()}
