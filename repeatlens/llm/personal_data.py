@@ -24,7 +24,10 @@ KINDS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 TERM = "term"
-BLANK = "[ \\t\\n\\x0B\\f\\r]"
+# White space and signs end a word, except signs that names, addresses and numbers hold; those only count inside a word.
+INNER = "'._@%+-"
+BREAK = rf"[\s\p{{Z}}\p{{P}}\p{{S}}&&[^{INNER}]]"
+UNBROKEN = rf"[[^\s\p{{Z}}\p{{P}}\p{{S}}]{INNER}]"
 NEAR_CHARS, NEAR_WORDS = 120, 8
 
 
@@ -73,9 +76,9 @@ def disclosing_terms(rows: DataFrame, spans: DataFrame, min_contexts: int, min_s
     def words(side: str, touching: str, far: str) -> Column:
         """Whole words of one side: without what touches the entity and, if the text was cut off there, the far end."""
         whole = F.when(F.char_length(side) < NEAR_CHARS, F.col(side)).otherwise(F.regexp_replace(side, far, ""))
-        return F.filter(F.split(ascii_lower(F.regexp_replace(whole, touching, "")), f"{BLANK}+"), lambda w: w != "")
+        return bare_words(F.regexp_replace(whole, touching, ""))
 
-    near = spans.select(F.concat_ws(":", "kind", ascii_lower(F.col("match"))).alias("entity"), "version", F.reverse(words("before", "\\S+$", "^\\S+")).alias("left"), words("after", "^\\S+", "\\S+$").alias("right"))
+    near = spans.select(F.concat_ws(":", "kind", ascii_lower(F.col("match"))).alias("entity"), "version", F.reverse(words("before", f"{UNBROKEN}+$", f"^{UNBROKEN}+")).alias("left"), words("after", f"^{UNBROKEN}+", f"{UNBROKEN}+$").alias("right"))
     near = near.select("entity", "version", F.xxhash64(F.slice("left", 1, 2), F.slice("right", 1, 2)).alias("context"), F.explode(F.concat(F.slice("left", 1, NEAR_WORDS), F.slice("right", 1, NEAR_WORDS))).alias("term"))
     near = near.where(F.rlike("term", F.lit(r"^[\p{L}'-]{3,}$")))
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("version").alias("with_entity")).where(F.col("contexts") >= min_contexts)
@@ -89,25 +92,31 @@ def disclosing_terms(rows: DataFrame, spans: DataFrame, min_contexts: int, min_s
     return None if terms.isEmpty() else terms
 
 
+def bare_words(text: Column) -> Column:
+    """The words of a text in lower case, without the punctuation around them."""
+    return F.filter(F.transform(F.split(ascii_lower(text), f"{BREAK}+"), lambda w: F.btrim(w, F.lit(INNER))), lambda w: w != "")
+
+
 def words_of(rows: DataFrame) -> DataFrame:
-    return rows.select("doc", "version", F.explode(F.split(ascii_lower(F.col("body")), f"{BLANK}+")).alias("term"))
+    return rows.select("doc", "version", F.explode(bare_words(F.col("body"))).alias("term"))
 
 
 def term_spans(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Places of the given words in all texts that hold one."""
     holding = landed(words_of(rows).join(terms, "term").select("doc", "version").distinct(), "texts-with-terms")
     texts = rows.select("doc", "version", "body").join(holding.withColumnsRenamed({"doc": "d", "version": "v"}), F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left_semi")
-    words = texts.distinct().select("doc", "version", F.posexplode(F.split("body", BLANK, -1)).alias("nth", "word"))
+    words = texts.distinct().select("doc", "version", F.posexplode(F.split("body", BREAK, -1)).alias("nth", "word"))
     passed = Window.partitionBy("doc", "version").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
-    placed = words.withColumn("end", F.sum(F.char_length("word") + 1).over(passed) - 1).withColumn("term", ascii_lower(F.col("word")))
-    return placed.join(terms, "term").select("doc", "version", F.lit(TERM).alias("kind"), (F.col("end") - F.char_length("word")).alias("start"), "end")
+    placed = words.withColumn("end", F.sum(F.char_length("word") + 1).over(passed) - 1).withColumn("term", ascii_lower(F.btrim("word", F.lit(INNER))))
+    start = F.col("end") - F.char_length(F.ltrim("word", F.lit(INNER)))
+    return placed.join(terms, "term").select("doc", "version", F.lit(TERM).alias("kind"), start.alias("start"), (start + F.char_length("term")).alias("end"))
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_contexts: int = 4, min_share: float = 0.5, min_bits: float = 4.0) -> DataFrame:
     """Add ``spans``, the personal data of each text, and ``masked``, the text without it; columns of these names are replaced.
 
     A span has kind (email, ip, card, phone or term), start and end in characters, end exclusive; spans are sorted by kind as
-    listed and by start, and kinds may overlap.  A term is a word that is seen in ``min_contexts`` neighbourhoods of one entity, is near it in
+    listed and by start, and kinds may overlap.  A term is a word, without the punctuation around it, that is seen in ``min_contexts`` neighbourhoods of one entity, is near it in
     at least ``min_share`` of its texts, and makes it ``2 ** min_bits`` times as likely.  In ``masked`` each stretch of overlapping spans becomes its first
     kind in capitals and brackets.
 
