@@ -28,9 +28,19 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Each row is judged by itself: those without an id take part and come after all ids, and of rows that repeat an id only copies go.
+    """
+    rows = landed(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    found = near_duplicates.near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "n_shingles", "component_id")
+    ids = rows.select("row", "doc_id", F.xxhash64("text").alias("version"))
+    # Texts without words are in no group: they are copies only if they have one id and one text.
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    group = F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless, F.col("version"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = found.join(ids, "row").groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
