@@ -1,11 +1,9 @@
-"""Passages that repeat across documents, found in suffix trees of one word prefix each.
+"""Passages that repeat across documents, found by hashes of fixed windows of words.
 
-The suffixes of all documents (a suffix starts at each word) are split by their first words.
+The windows of all documents (one starts at each word) are split by their first words.
 A prefix that is too frequent for one group is made longer, up to the whole window, so every group
-fits into memory.  Sorting a group by the hash of the first ``window`` words is its suffix
-tree cut at that depth: suffixes with one hash are the leaves below one node of at least that depth, which
-is a repeat.  Deeper nodes need no work of their own, since each of their windows is such a
-node too.
+fits into memory.  Within a group, windows with one hash are a repeat.  Longer repeats need no work of their
+own, since each of their windows is a repeat too.
 """
 
 from __future__ import annotations
