@@ -192,6 +192,27 @@ def test_first_product_prefers_missing_price_then_lowest_line(spark):
     assert top == {"#1": "Unpriced", "#2": "Tie A"}
 
 
+def test_first_orders_without_a_number_count(spark):
+    """Two customers without order numbers, and two who share a number, each keep their own first product."""
+    rows = [
+        header(None, "a@x.test", "Verde Home", "Gel", 5, "2024-01-02T10:00:00"),
+        header(None, "b@x.test", "Verde Home", "Gel", 5, "2024-01-03T10:00:00"),
+        header(None, "b@x.test", "Verde Home", "Soap", 3, "2024-01-03T10:00:00"),
+        header("#1", "b@x.test", "Verde Home", "Soap", 3, "2024-02-03T10:00:00"),
+        header("#9", "c@x.test", "Verde Home", "Tabs", 4, "2024-01-04T10:00:00"),
+        header("#9", "d@x.test", "Verde Home", "Brush", 9, "2024-01-05T10:00:00"),
+        header(None, None, "Verde Home", "Guest", 9, "2024-01-05T10:00:00"),
+    ]
+    lines = cleaned(spark, rows)
+    coc = orders.customer_orders(lines)
+    tiers = spark.createDataFrame([(1, Decimal("0"), "Any")], "tier_rank int, min_rate_pct decimal(18,2), retention_profile string")
+    want = [("Brush", 1, 0), ("Gel", 2, 1), ("Tabs", 1, 0)]
+    found = product.product_retention_tiers(coc, lines, tiers, min_customers=1).drop("vendor").collect()
+    assert sorted(tuple(r)[:3] for r in found) == want
+    found = product.first_product_retention_by_vendor(coc, lines, min_customers=0).collect()
+    assert sorted(tuple(r)[:3] for r in found) == want
+
+
 def test_categories_and_tiers(spark):
     rules = spark.createDataFrame(
         [(1, 1, "%sparkle%", "Dishwasher Care"), (3, 2, "%toilet%", "Toilet Care"), (12, 99, "%", "Other Consumables")],
