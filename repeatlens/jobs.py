@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, sequence, timing
+from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, sequence, shrinkage, status, timing
 from repeatlens.plans.stored import stored_table_summary, stored_tables
 from repeatlens.sources.sinks import export_customer_base, publish
 from repeatlens.sources.tables import ShopTables, parse_export_records, pin_utc
@@ -158,6 +158,15 @@ def aov_by_vendor(spark, tables_dir):
     return orders.aov_by_vendor(Chain(spark, tables_dir).clean_orders())
 
 
+def order_status_history(spark, tables_dir):
+    """Write every state that the exports gave each order as a table and read it back."""
+    from repeatlens.plans.incremental import state_folder
+
+    t = ShopTables.load(spark, tables_dir)
+    history = status.order_status_history(t.order_lines, t.export_files)
+    return spark.read.parquet(publish(history, state_folder(spark, tables_dir, "order-status-history")))
+
+
 # --- retention --------------------------------------------------------------------
 def overall_retention(spark, tables_dir):
     return retention.overall_retention(Chain(spark, tables_dir).clean_orders())
@@ -288,6 +297,11 @@ def tier_rollup(spark, tables_dir):
     return product.tier_rollup(product.product_retention_tiers(c.clean_orders(), c.clean(), c.tables.retention_tiers))
 
 
+def shrunk_product_retention(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return shrinkage.shrunk_product_retention(c.clean_orders(), c.clean())
+
+
 def gateway_products(spark, tables_dir):
     c = Chain(spark, tables_dir)
     return product.gateway_products(c.clean_orders(), c.tables.category_rules)
@@ -329,6 +343,10 @@ def kpi_cell_summary(spark, tables_dir):
     return kpi.kpi_cell_summary(Chain(spark, tables_dir).customer_base())
 
 
+def kpi_slicer_cube(spark, tables_dir):
+    return kpi.kpi_slicer_cube(Chain(spark, tables_dir).customer_base())
+
+
 # --- loading -------------------------------------------------------------------------
 def csv_export_load(spark, tables_dir):
     """Land the CSV exports kept as text tables as a table of raw export rows and read it back."""

@@ -1,7 +1,7 @@
 """Each job with the reference SQL that states its result."""
 
 from repeatlens import jobs
-from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, timing
+from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, status, timing
 
 CASES = {
     "clean_line_items": (jobs.clean_line_items, clean.CLEAN_LINE_ITEMS_SQL),
@@ -16,6 +16,7 @@ CASES = {
     "attribution_coverage": (jobs.attribution_coverage, profile.ATTRIBUTION_COVERAGE_SQL),
     "date_range": (jobs.date_range, profile.DATE_RANGE_SQL),
     "status_breakdown": (jobs.status_breakdown, profile.STATUS_BREAKDOWN_SQL),
+    "order_status_history": (jobs.order_status_history, status.ORDER_STATUS_HISTORY_SQL),
     "customer_orders": (jobs.customer_orders, orders.CUSTOMER_ORDERS_ORACLE_SQL),
     "customer_orders_clean": (jobs.customer_orders_clean, orders.CUSTOMER_ORDERS_CLEAN_SQL),
     "null_order_dates": (jobs.null_order_dates, orders.NULL_ORDER_DATES_SQL),
