@@ -25,7 +25,7 @@ from repeatlens.llm.arrow_text import slices
 from repeatlens.llm.byte_pairs import PATTERN, tokenizer_path, vocabulary
 from repeatlens.llm.storage import landed
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, batch long, pairs array<long>, times array<int>"
 
 
