@@ -21,9 +21,10 @@ MAGIC = b"TID1"
 HEADER = struct.Struct("<4sIIII")  # magic, number of ids, lanes, bound of the ids, checksum of the ids
 MAX_LANES = 4096
 MIN_STEPS = 64
-SURE = 8
+SURE_BITS = 3
+SURE = 1 << SURE_BITS
 MIX_BITS = 10
-PAIR_BITS = 20
+PAIR_BITS = 18
 MAX_IDS = 1 << 18
 U = np.uint64
 FULL, TOP, BOTTOM, LOW_BITS = U(2**64 - 1), U(1 << 48), U(1 << 32), U((1 << 32) - 1)
@@ -37,8 +38,7 @@ class Model:
         self.counts = np.zeros(bound, np.int64)
         self.recent: list[np.ndarray] = []
         self.seen = self.refreshed = 0
-        self.guess = [np.zeros(bound, np.int32), np.zeros(1 << PAIR_BITS, np.int32)]
-        self.sure = [np.zeros(bound, np.uint8), np.zeros(1 << PAIR_BITS, np.uint8)]
+        self.guesses = [np.zeros(bound, np.int32), np.zeros(1 << PAIR_BITS, np.int32)]  # an id, and in the lowest bits how sure it is
         self.outcomes = np.ones((SURE * SURE * 2, 3), np.int64)  # nothing, order 1 or order 2 came true
         self.previous, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self._refresh()
@@ -59,8 +59,9 @@ class Model:
         """Find the guesses for the next id of each lane, and the share that each order gets."""
         pair = (self.before * 0x9E3779B1 + self.previous * 0x85EBCA77) >> 12 & ((1 << PAIR_BITS) - 1)
         self.at = [self.previous, pair]
-        self.one, self.two = self.guess[0][self.previous], self.guess[1][pair]
-        self.context = (self.sure[0][self.previous].astype(np.int64) * SURE + self.sure[1][pair]) * 2 + (self.one == self.two)
+        self.found = [guesses[at] for guesses, at in zip(self.guesses, self.at, strict=True)]
+        self.one, self.two = (f >> SURE_BITS for f in self.found)
+        self.context = ((self.found[0] & (SURE - 1)) * SURE + (self.found[1] & (SURE - 1))) * 2 + (self.one == self.two)
         share = self.outcomes * ((1 << MIX_BITS) - 1) // self.outcomes.sum(1, keepdims=True)
         one, two = share[:, 1], share[:, 2]
         self.shares = [s.astype(U)[self.context] for s in ((1 << MIX_BITS) - one - two, one, two)]
@@ -94,11 +95,10 @@ class Model:
         hits = [self.one == ids, self.two == ids]
         came = np.where(hits[0], 1, np.where(hits[1], 2, 0))
         self.outcomes += np.bincount(self.context * 3 + came, minlength=self.outcomes.size).reshape(-1, 3)
-        for order, (at, hit) in enumerate(zip(self.at, hits, strict=True)):
-            sure = self.sure[order][at]
-            unsure = ~hit & (sure == 0)
-            self.guess[order][at[unsure]] = ids[unsure]
-            self.sure[order][at] = np.where(hit, np.minimum(sure + 1, SURE - 1), sure >> 1)
+        for guesses, at, found, hit in zip(self.guesses, self.at, self.found, hits, strict=True):
+            sure = found & (SURE - 1)
+            missed = np.where(sure == 0, ids << SURE_BITS, found - sure + (sure >> 1))
+            guesses[at] = np.where(hit, found + (sure < SURE - 1), missed)
         self.recent.append(ids)
         self.seen += len(ids)
         if self.seen >= self.refreshed + (self.refreshed >> 3):

@@ -24,7 +24,9 @@ from repeatlens.llm.range_coder import decode_block, encode_block
 from repeatlens.sources.sinks import shared_state_dir
 
 BLOCK_IDS = 1 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
+WORDS_AT_ONCE = 5_000
+MARK = "^"
 ROW_GROUP_BYTES = 16 << 20
 FILE_SCHEMA = "part int, block int, ids_before long, doc_ids array<long>, lengths array<int>, data binary"
 
@@ -32,24 +34,42 @@ FILE_SCHEMA = "part int, block int, ids_before long, doc_ids array<long>, length
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space, each different word once.
 
-    Words stand between ASCII white space, which no token of such a tokenizer spans.
+    Words stand between ASCII white space, which no token of such a tokenizer spans.  New words are encoded many at a time,
+    with a mark between them that is a single token; words that hold the mark are encoded by themselves.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        (self.mark,) = self._ids(MARK)
         self.forget()
 
     def forget(self) -> None:
         self.numbers, self.ids, self.starts = WordNumbers(), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def learn(self) -> None:
         """Encode the words that are new since the last call."""
         new = [w.decode() for w in list(self.numbers)[len(self.starts) - 1 :]]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *found]).astype(np.int64)
+        found, ends = [self.ids], [self.starts]
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            part = new[k : k + WORDS_AT_ONCE]
+            marked = [(i, w) for i, w in enumerate(part) if MARK in w]
+            for i, _ in marked:
+                part[i] = ""
+            ids = np.array(self._ids(f" {MARK} ".join([*part, ""])), np.int64)
+            at = np.flatnonzero(ids == self.mark)
+            lengths, ids = np.diff(at, prepend=-1) - 1, np.delete(ids, at)
+            for i, word in marked:
+                own = self._ids(word)
+                ids = np.insert(ids, lengths[:i].sum(), own)
+                lengths[i] = len(own)
+            found.append(ids)
+            ends.append(ends[-1][-1] + np.cumsum(lengths))
+        self.ids, self.starts = np.concatenate(found), np.concatenate(ends)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text ended by ``end_id``, and the number of ids of each."""

@@ -13,7 +13,7 @@ from repeatlens.llm.byte_pairs import tokenizer_path
 # Made-up texts with what real ones seldom have: nothing, special tokens, other scripts, letters that change when lower-cased or composed.
 ODD = [
     (5, None), (3, ""), (9, " \t\n\x0b\x0c\r "), (1, "Don't STOP 'S 's x'S"), (2, "a<|endoftext|>b <|startoftext|> C"), (2, "ΣΑΣ İstanbul ẞ K ſ"),
-    (4, "é ́e ạ́ ﬁ ½²³ Ⅷ"), (7, "a\x00b\x1cc\x1dd\x85e\xa0f g​h　i"), (8, "漢字 かな 😀 é"), (10, "long " * 30000), (None, "no id"), (6, "x_y-1.5%"),
+    (4, "é ́e ạ́ ﬁ ½²³ Ⅷ"), (7, "a\x00b\x1cc\x1dd\x85e\xa0f g​h　i"), (8, "漢字 かな 😀 é"), (10, "long " * 30000), (None, "no id"), (6, "x_y-1.5% ^ a^b ^^ ^"),
 ]
 
 
