@@ -11,7 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, sequence, shrinkage, status, timing
+from repeatlens.operators import (
+    baskets, brand, clean, discount, forecast, identity, journeys, kpi, orders, overlap, product, profile, ranges, retention, sequence, shrinkage, spelling, status, timing,
+    turning_points,
+)
 from repeatlens.plans.stored import stored_table_summary, stored_tables
 from repeatlens.sources.sinks import export_customer_base, publish
 from repeatlens.sources.tables import ShopTables, parse_export_records, pin_utc
@@ -134,6 +137,10 @@ def monthly_order_volume(spark, tables_dir):
     return orders.monthly_order_volume(Chain(spark, tables_dir).clean_orders())
 
 
+def order_volume_turning_points(spark, tables_dir):
+    return turning_points.order_volume_turning_points(Chain(spark, tables_dir).clean_orders())
+
+
 def brand_window_listing(spark, tables_dir):
     return orders.brand_window_listing(Chain(spark, tables_dir).clean_orders())
 
@@ -243,6 +250,10 @@ def excess_margin_cost(spark, tables_dir):
     return discount.excess_margin_cost(Chain(spark, tables_dir).clean_orders())
 
 
+def headline_finding_ranges(spark, tables_dir):
+    return ranges.headline_finding_ranges(Chain(spark, tables_dir).clean_orders())
+
+
 # --- brands and value -------------------------------------------------------------
 def cross_brand_matrix(spark, tables_dir):
     return brand.cross_brand_matrix(Chain(spark, tables_dir).clean_orders())
@@ -260,6 +271,19 @@ def order_frequency_by_vendor(spark, tables_dir):
     return brand.order_frequency_by_vendor(Chain(spark, tables_dir).clean_orders())
 
 
+def brand_month_overlap(spark, tables_dir):
+    return overlap.brand_month_overlap(overlap.customer_sketches(Chain(spark, tables_dir).clean_orders()))
+
+
+def expected_customer_value(spark, tables_dir):
+    return forecast.expected_customer_value(Chain(spark, tables_dir).clean_orders())
+
+
+def misspelt_vendors(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return spelling.misspelt_vendors(c.clean(), c.tables.excluded_vendors)
+
+
 def approx_customers_by_month(spark, tables_dir):
     return brand.approx_customers_by_month(Chain(spark, tables_dir).clean_orders())
 
@@ -282,6 +306,11 @@ def bundle_candidates(spark, tables_dir):
     return baskets.bundle_candidates(c.clean_orders(), c.clean())
 
 
+def purchase_sequences(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return journeys.purchase_sequences(c.clean_orders(), c.clean())
+
+
 def restock_calendar(spark, tables_dir):
     c = Chain(spark, tables_dir)
     return baskets.restock_calendar(c.clean_orders(), c.clean())
@@ -407,6 +436,23 @@ def streaming_order_volume(spark, tables_dir):
     return job.current()
 
 
+def restock_reminder_stream(spark, tables_dir):
+    """Stream the purchases into restock reminders and read those sent so far.
+
+    The purchases are stored once for each version of the input; a run that was stopped goes on where it was.
+    """
+    from repeatlens.plans.incremental import state_folder
+    from repeatlens.plans.stored import input_key
+    from repeatlens.streaming.restock import RestockReminders, purchase_events
+
+    c = Chain(spark, tables_dir)
+    version = input_key(spark, f"{tables_dir}/order_lines.parquet")
+    reminders = RestockReminders(spark, f"{state_folder(spark, tables_dir, 'restock', c.tables.excluded_vendors)}/{version}")
+    source = reminders.prepared(lambda: purchase_events(c.clean_orders(), c.clean()), lambda: baskets.product_cycles(baskets.purchases(c.clean_orders(), c.clean())))
+    reminders.start(source).awaitTermination()
+    return reminders.sent()
+
+
 def repeat_purchase_propensity(spark, tables_dir):
     """Score every identified customer's chance of a second order from the first order."""
     from repeatlens.operators import propensity
