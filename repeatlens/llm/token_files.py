@@ -8,7 +8,7 @@ a reader can start at any of them, and a lost task writes its part again.
 from __future__ import annotations
 
 import uuid
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +86,14 @@ class WordEncoder:
         return np.insert(ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share the words."""
+    return WordEncoder(path)
+
+
 def _blocks(batches, path: str, end_id: int, block_ids: int):
-    encoder, part = WordEncoder(path), TaskContext.get().partitionId()
+    encoder, part = word_encoder(path), TaskContext.get().partitionId()
     docs, lengths, ids, size, before, number = [], [], [], 0, 0, 0
 
     def block() -> pa.RecordBatch:
