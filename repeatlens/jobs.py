@@ -137,6 +137,11 @@ def monthly_order_volume(spark, tables_dir):
     return orders.monthly_order_volume(Chain(spark, tables_dir).clean_orders())
 
 
+def net_revenue_by_month(spark, tables_dir):
+    c = Chain(spark, tables_dir)
+    return orders.net_revenue_by_month(c.clean_orders(), c.clean())
+
+
 def order_volume_turning_points(spark, tables_dir):
     return turning_points.order_volume_turning_points(Chain(spark, tables_dir).clean_orders())
 
@@ -259,6 +264,11 @@ def cross_brand_matrix(spark, tables_dir):
     return brand.cross_brand_matrix(Chain(spark, tables_dir).clean_orders())
 
 
+def cross_brand_matrix_wide(spark, tables_dir):
+    """The same counts with one column for each purchased brand, as the dashboard shows them."""
+    return brand.cross_brand_matrix(Chain(spark, tables_dir).clean_orders(), wide=True)
+
+
 def ltv_by_first_vendor(spark, tables_dir):
     return brand.ltv_by_first_vendor(Chain(spark, tables_dir).clean_orders())
 

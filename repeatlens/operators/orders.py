@@ -80,6 +80,24 @@ def monthly_order_volume(coc: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_by_month(coc: DataFrame, clean: DataFrame) -> DataFrame:
+    """What each brand keeps of its revenue per month after discounts and refunds.
+
+    An order's discount and refund are the largest on any of its cleaned lines, whatever their status, gifts included: a discount may stand on a gift, and a
+    refund may show in a later export only.  A refund counts in the month of its order.
+    """
+    taken = clean.groupBy(F.col("email").alias("_customer"), F.col("order_name").alias("_order")).agg(
+        F.max("discount_amount").alias("discount"), F.max("refunded_amount").alias("refund")
+    )
+    facts = coc.select("customer_id", "order_name", "order_date", "vendor", "order_revenue")
+    facts = facts.join(taken, F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("order_name").eqNullSafe(F.col("_order")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(S.MONEY_SUM)
+    agg = facts.groupBy(month_date(F.col("order_date")).alias("month"), "vendor").agg(
+        F.count(F.lit(1)).alias("orders"), total("order_revenue").alias("gross_revenue"), total("discount").alias("discounts"), total("refund").alias("refunds")
+    )
+    return agg.withColumn("net_revenue", (F.col("gross_revenue") - F.col("discounts") - F.col("refunds")).cast(S.MONEY_SUM))
+
+
 def brand_window_listing(
     coc: DataFrame, vendor: str = "casa_terra", since: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
@@ -195,6 +213,15 @@ MONTHLY_ORDER_VOLUME_SQL = over_clean_orders(
        count(DISTINCT order_name)::BIGINT AS total_orders
 FROM clean_orders GROUP BY 1"""
 )
+NET_REVENUE_BY_MONTH_SQL = over_clean_orders(
+    """SELECT date_trunc('month', order_date AT TIME ZONE 'UTC')::DATE AS month, o.vendor, count(*) AS orders,
+       coalesce(sum(order_revenue), 0)::DECIMAL(38,2) AS gross_revenue, sum(discount)::DECIMAL(38,2) AS discounts, sum(refund)::DECIMAL(38,2) AS refunds,
+       (coalesce(sum(order_revenue), 0) - sum(discount) - sum(refund))::DECIMAL(38,2) AS net_revenue
+FROM clean_orders o
+JOIN (SELECT email, order_name, max(discount_amount) AS discount, max(refunded_amount) AS refund FROM clean_line_items GROUP BY ALL) l
+  ON l.email IS NOT DISTINCT FROM o.customer_id AND l.order_name IS NOT DISTINCT FROM o.order_name
+GROUP BY ALL"""
+)
 BRAND_WINDOW_LISTING_SQL = over_clean_orders(
     """SELECT order_name, order_date, order_revenue, products_purchased, tags
 FROM clean_orders

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.functions.dates import interval_seconds
@@ -37,36 +37,54 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-def publish(df: DataFrame, home: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the new version of the table in ``home``; ``published`` then names it instead of the one before.
+VERSIONS = "number bigint, path string, batch bigint"
 
-    Readers of an earlier version aren't disturbed: its files stay.
-    """
+
+def latest_version(spark: SparkSession, home: str) -> Row | None:
+    """Number, folder and batch of the latest complete version in ``home``; None if there is none yet."""
+    try:
+        return spark.read.schema(VERSIONS).parquet(f"{home}/versions").orderBy(F.desc("number"), "path").first()
+    except AnalysisException:  # no such folder
+        return None
+
+
+def record_version(spark: SparkSession, home: str, path: str, batch: int | None = None) -> None:
+    """Name ``path`` as the version after the latest one.  Readers of an earlier version aren't disturbed: its files stay."""
+    latest = latest_version(spark, home)
+    row = (latest["number"] + 1 if latest else 0, path, batch)
+    spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(f"{home}/versions")
+
+
+def publish(df: DataFrame, home: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the new version of the table in ``home``; ``published`` then names it instead of the one before."""
     path = write_table(df, f"{home}/{fmt}-{uuid.uuid4().hex}", fmt)
-    version = df.sparkSession.createDataFrame([(time.time_ns(), path)], "written bigint, path string")
-    version.coalesce(1).write.mode("append").parquet(f"{home}/versions")
+    record_version(df.sparkSession, home, path)
     return path
 
 
 def published(spark: SparkSession, home: str) -> str:
     """Folder of the latest version of the table in ``home``."""
-    return spark.read.parquet(f"{home}/versions").orderBy(F.desc("written")).first()["path"]
+    return latest_version(spark, home)["path"]
 
 
-def export_customer_base(base: DataFrame, home: str, fmt: str = "parquet") -> DataFrame:
+def export_customer_base(base: DataFrame, home: str, fmt: str = "parquet", name: str = "customer_base") -> DataFrame:
     """Publish the one-row-per-customer table for the dashboard tool and read it back.
 
-    Dashboard tools don't read intervals, so the gap to the second order is also given in seconds.
+    The dashboard tool reads the view ``name`` of the session's catalog, which always shows the latest export.  Dashboard tools don't read intervals, so
+    the gap to the second order is also given in seconds.
     """
+    spark = base.sparkSession
     seconds = interval_seconds(F.col("second_order_date"), F.col("first_order_date"))
     out = base.withColumn("seconds_to_second_order", seconds)
-    publish(out, home, fmt)
-    reader = base.sparkSession.read.schema(out.schema).format(fmt)
-    if fmt == "csv":
-        # With a fixed separator, other line breaks in texts stay as they are.  An empty
-        # field reads as ``nullValue``, which must differ from an empty text.
-        reader = reader.options(**CSV_FORMAT, multiLine=True, lineSep="\n", nullValue="\0missing", emptyValue="")
-    return reader.load(published(base.sparkSession, home))
+    path = publish(out, home, fmt)
+    # With a fixed separator, other line breaks in texts stay as they are.  An empty
+    # field reads as ``nullValue``, which must differ from an empty text.
+    options = {**CSV_FORMAT, "multiLine": True, "lineSep": "\n", "nullValue": "\0missing", "emptyValue": ""} if fmt == "csv" else {}
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in options.items()}
+    version = f"{name}_{uuid.uuid4().hex}"
+    spark.catalog.createTable(version, path=path, source=fmt, schema=out.schema, **options)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
+    return spark.table(f"`{name}`")
 
 
 def shared_state_dir(spark: SparkSession) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +49,37 @@ EXPORT_HEADERS = (
 )
 
 
+def export_headers(spark: SparkSession, paths: list[str]) -> list[tuple[str, str, str]]:
+    """File, export file (the name of the given file or folder) and first line of each CSV file, in path order."""
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start").where("file_block_start = 0")
+    first = lines.groupBy("file_path").agg(F.first("value").alias("header")).collect()
+    given = {urlparse(p).path.rstrip("/") for p in paths}
+
+    def export(file: str) -> str:
+        place = unquote(urlparse(file).path)
+        while place not in given and place != "/":
+            place = os.path.dirname(place)
+        return os.path.basename(place)
+
+    return sorted((r["file_path"], export(r["file_path"]), r["header"]) for r in first)
+
+
 def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Raw export rows straight from the shop's CSV export files.
 
     Only the 25 kept columns are selected (by header name), as text, then cast to
-    the ORDER_LINES types.  Files are taken in sorted path order and ``line_id``
+    the ORDER_LINES types.  All files with the same header are one read, so the plan grows with the number of
+    different headers only.  Files are taken in sorted path order and ``line_id``
     numbers rows by file rank and position in the file, so "first" keeps meaning
     file order.  Fields may span lines (notes, note attributes), so files are read
     with ``multiLine`` and are not splittable: land them once as Parquet.
     Surrounding spaces are kept, since the vendor and tag spellings carry them.
     """
     content = [f for f in S.ORDER_LINES.fields if f.name not in S.ROW_ORIGIN_COLUMNS]
+    found = export_headers(spark, paths)
+    places = spark.createDataFrame([(file, rank, export) for rank, (file, export, _) in enumerate(found)], "_file string, _rank bigint, export_file string")
     frames = []
-    for rank, path in enumerate(sorted(paths)):
+    for header in sorted({h for _, _, h in found}):
         raw = (
             spark.read.option("header", True)
             .option("multiLine", True)
@@ -67,23 +87,14 @@ def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
+            .csv([unquote(file) for file, _, h in found if h == header])
         )
         present = set(raw.columns)
-        cols = [
-            (F.col(f"`{header}`") if header in present else F.lit(None)).alias(field.name)
-            for header, field in zip(EXPORT_HEADERS, content)
-        ]
-        frames.append(
-            raw.select(
-                (F.lit(rank).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("line_id"),
-                F.lit(os.path.basename(path)).alias("export_file"),
-                *cols,
-            )
-        )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
+        cols = [(F.col(f"`{name}`") if name in present else F.lit(None).cast("string")).alias(field.name) for name, field in zip(EXPORT_HEADERS, content)]
+        # A file lies in one partition as a whole, so the place in the partition orders its rows.
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_place")
+        frames.append(raw.select(F.col("_metadata.file_path").alias("_file"), place, *cols))
+    out = reduce(DataFrame.unionByName, frames).join(places, "_file").withColumn("line_id", F.shiftleft("_rank", 33) + F.col("_place"))
     return out.select(
         *[
             (F.to_timestamp(F.col(f.name)) if f.dataType.typeName() == "timestamp" else F.col(f.name).cast(f.dataType)).alias(f.name)

@@ -21,6 +21,7 @@ CASES = {
     "customer_orders_clean": (jobs.customer_orders_clean, orders.CUSTOMER_ORDERS_CLEAN_SQL),
     "null_order_dates": (jobs.null_order_dates, orders.NULL_ORDER_DATES_SQL),
     "monthly_order_volume": (jobs.monthly_order_volume, orders.MONTHLY_ORDER_VOLUME_SQL),
+    "net_revenue_by_month": (jobs.net_revenue_by_month, orders.NET_REVENUE_BY_MONTH_SQL),
     "brand_window_listing": (jobs.brand_window_listing, orders.BRAND_WINDOW_LISTING_SQL),
     "excluded_vendor_check": (jobs.excluded_vendor_check, orders.EXCLUDED_VENDOR_CHECK_SQL),
     "distinct_baskets": (jobs.distinct_baskets, orders.DISTINCT_BASKETS_SQL),

@@ -55,6 +55,7 @@ def test_export_keeps_values_and_replaces_the_last_one(spark, tmp_path, fmt):
     first = published(spark, home)
     out = export_customer_base(base, home, fmt)
     assert published(spark, home) != first
+    assert spark.table("customer_base").count() == len(brands)  # where the dashboard tool reads
     assert out.columns == [*base.columns, "seconds_to_second_order"]
     plain = lambda df: sorted(map(tuple, df.select(base.columns).collect()))
     assert plain(out) == plain(base)
