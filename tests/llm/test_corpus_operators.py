@@ -150,6 +150,27 @@ def test_language_on_held_out_documents(spark):
     assert right >= 0.98 * all_rows > 0
 
 
+def test_unknown_languages_are_rejected(spark):
+    """Sentences made up for the test in languages that no training text has, and each known language left out in turn."""
+    unseen = [
+        "Сегодня утром мы пошли на рынок, чтобы купить свежий хлеб и немного овощей для супа.", "今天早上我们去市场买了新鲜的面包和一些做汤用的蔬菜。",
+        "Tänä aamuna menimme torille ostamaan tuoretta leipää ja vähän vihanneksia keittoon.", "Dzisiaj rano poszliśmy na targ, żeby kupić świeży chleb i trochę warzyw na zupę.",
+        "Sáng nay chúng tôi đi chợ để mua bánh mì tươi và một ít rau để nấu súp.", "Σήμερα το πρωί πήγαμε στην αγορά για να αγοράσουμε φρέσκο ψωμί.",
+        "xkcd qwrtz bvnmk lpfgh zzxrq tttkw bcdfg hjklm npqrs vwxzz kkrtp dfghb mnbvc",
+    ]
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").where("lang is not null and text rlike '[a-z]'")
+    taught = docs.where("doc_id % 2 = 0")
+    model = language.fit_language_model(taught)
+    found = language.identify(spark.createDataFrame([(t,) for t in unseen], "text string"), model).where("accepted")
+    assert found.count() == 0
+    assert language.identify(docs.where("doc_id % 2 = 1"), model).agg(F.avg(F.col("accepted").cast("int"))).first()[0] >= 0.99
+    for left_out in ("de", "es", "fr"):
+        model = language.fit_language_model(taught.where(F.col("lang") != left_out))
+        accepted = language.identify(docs.where("doc_id % 2 = 1"), model).groupBy((F.col("lang") == left_out).alias("unknown")).agg(F.avg(F.col("accepted").cast("int"))).collect()
+        shares = dict(map(tuple, accepted))
+        assert shares[False] >= 0.99 and shares[True] <= 0.2, (left_out, shares)
+
+
 def test_language_of_texts_without_letters(spark, docs):
     model = language.train(["the cat and the dog"] * 5 + ["der Hund und die Katze"] * 5, ["en"] * 5 + ["de"] * 5)
     for r in language.identify(docs, model).select("text", "lang_pred", "score", "accepted").collect():
