@@ -14,7 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from repeatlens.operators import baskets, brand, discount, identity, kpi, orders, product, profile, retention, sequence, timing
+from repeatlens.operators import (
+    baskets, brand, discount, forecast, identity, journeys, kpi, orders, overlap, product, profile, ranges, retention, sequence, shrinkage, spelling, status, timing,
+    turning_points,
+)
 from repeatlens.operators import clean as clean_ops
 from repeatlens.sources.sinks import export_customer_base, published, write_table
 from repeatlens.sources.tables import ShopTables
@@ -78,6 +81,16 @@ def analyses(clean: DataFrame, orders_all: DataFrame, coc: DataFrame, base: Data
         "kpi_repeat_interval": kpi.kpi_repeat_interval(base),
         "kpi_cross_shop": kpi.kpi_cross_shop(base),
         "kpi_repeat_revenue": kpi.kpi_repeat_revenue(base),
+        "kpi_slicer_cube": kpi.kpi_slicer_cube(base),
+        "net_revenue_by_month": orders.net_revenue_by_month(coc, clean),
+        "order_status_history": status.order_status_history(tables.order_lines, tables.export_files),
+        "order_volume_turning_points": turning_points.order_volume_turning_points(coc),
+        "headline_finding_ranges": ranges.headline_finding_ranges(coc),
+        "shrunk_product_retention": shrinkage.shrunk_product_retention(coc, clean),
+        "purchase_sequences": journeys.purchase_sequences(coc, clean),
+        "brand_month_overlap": overlap.brand_month_overlap(overlap.customer_sketches(coc)),
+        "misspelt_vendors": spelling.misspelt_vendors(clean, tables.excluded_vendors),
+        "expected_customer_value": forecast.expected_customer_value(coc),
     }
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, retention, sequence
+from repeatlens.operators import baskets, brand, clean, discount, identity, kpi, orders, product, profile, retention, sequence
 from rows import header, line, money, raw, ts
 
 ORDERS = [
@@ -29,6 +29,12 @@ EXPECTED = {
     "promo": (discount.promo_dependency, [("Discount Acquired", 2, 1, D("50.00")), ("Full Price Acquired", 1, 1, D("100.00"))]),
     "discount": (discount.discount_retention, [("Discount", 1, 1, D("100.00")), ("Full Price", 3, 1, D("33.33"))]),
     "sales": (retention.retention_sales_by_vendor, [("casa", D("120.00"), D("0.6667")), ("luma", D("8.00"), D("0.0000"))]),
+    "acquired": (retention.acquisitions_by_month, [(JAN, "casa", 3, 1), (FEB, "luma", 1, 0)]),
+    "cohorts": (
+        retention.cohort_retention_by_brand,
+        [(brand_, dt.datetime(2024, m, 1), *cell) for brand_, m, *cell in (("casa", 1, 0, 3, 3, D("1.0000")), ("casa", 1, 2, 3, 1, D("0.3333")), ("luma", 2, 0, 1, 1, D("1.0000")))],
+    ),
+    "order value": (orders.aov_by_vendor, [("casa", D("20.00"), 5), ("luma", D("14.00"), 2)]),
     "ceiling": (lambda coc: retention.period_ceiling(retention.cohort_retention(coc)), [(D("33.33"),)]),
     "volume": (orders.monthly_order_volume, [(JAN, 5), (FEB, 1), (MAR, 1)]),
     "card ltv": (lambda coc: kpi.kpi_portfolio_ltv(sequence.customer_base(coc)), [("casa", JAN, D("40.00")), ("luma", FEB, D("8.00"))]),
@@ -51,6 +57,42 @@ def test_figures(shop, name):
     assert sorted(map(tuple, analysis(shop).collect()), key=str) == sorted(want, key=str)
 
 
+def test_profile_of_cleaned_lines(spark):
+    """Two orders of one customer, a refunded one, and a gift without order number, customer and brand."""
+    lines = raw(spark, [
+        header("#1", "a@x.test", "Casa", "Cup", 5, "2024-01-02", note_attributes="pb_first_touch_brand: casa"),
+        line("#1", "a@x.test", "Casa", "Bowl", 7),
+        header("#2", "b@x.test", "Luma", "Cup", 9, "2024-01-05", status="refunded"),
+        header("#3", "a@x.test", "Casa", "Cup", 5, "2024-02-02"),
+        header(None, None, None, "Gratis Pen", 0, "2024-03-01"),
+    ])
+    cleaned = clean.clean_line_items(lines)
+    facts = orders.customer_orders(cleaned)
+    got = lambda df: list(map(tuple, df.collect()))
+    assert got(profile.distinct_counts(cleaned)) == [(3, 2, 3)]
+    assert got(profile.attribution_coverage(cleaned)) == [(5, 1, 0.2)]
+    assert got(profile.date_range(cleaned)) == [(dt.datetime(2024, 1, 2), dt.datetime(2024, 3, 1))]
+    assert sorted(got(profile.status_breakdown(cleaned))) == [("paid", 3), ("refunded", 1)]
+    assert got(profile.null_counts(cleaned.select("order_name", "email", "vendor", "lineitem_sku"))) == [("lineitem_sku", 5), ("email", 1), ("order_name", 1), ("vendor", 0)]
+    ((name, *figures),) = got(profile.numeric_summary(lines, cols=("lineitem_price",)))
+    assert name == "lineitem_price" and figures == pytest.approx([5, 5.2, 11.2**0.5, 0, 5, 5, 7, 9])
+    assert got(orders.top_products(cleaned)) == [("Cup", 2), ("Bowl", 1)]
+    assert got(orders.distinct_baskets(facts)) == [("Bowl | Cup",), ("Cup",)]
+    assert got(orders.brand_window_listing(facts, "casa", ts("2024-02-01"))) == [("#3", dt.datetime(2024, 2, 2), D("5.00"), "Cup", None)]
+
+
+def test_net_revenue_counts_discounts_on_gifts_and_later_refunds(spark):
+    """The discount stands on the gift line, and a later export lists the order again as refunded."""
+    lines = clean.clean_line_items(raw(spark, [
+        header("#1", "a@x.test", "Casa", "Gratis Pen", 0, "2024-01-02", discount_amount=3),
+        line("#1", "a@x.test", "Casa", "Cup", 20),
+        header("#1", "a@x.test", "Casa", "Gratis Pen", 0, "2024-01-02", status="refunded", discount_amount=3, refunded_amount=8),
+        header(None, None, "Casa", "Cup", 10, "2024-01-09", discount_amount=1),
+    ]))
+    found = orders.net_revenue_by_month(orders.customer_orders(lines), lines).collect()
+    assert list(map(tuple, found)) == [(JAN, "casa", 2, D("30.00"), D("4.00"), D("8.00"), D("18.00"))]
+
+
 def test_tiers_are_pooled(spark):
     rates = spark.createDataFrame([("High", 10, 5), ("High", 30, 10), ("Low", 60, 6)], "retention_profile string, total_acquisitions bigint, retained_customers bigint")
     got = sorted(map(tuple, product.tier_rollup(rates).collect()))
