@@ -24,8 +24,8 @@ from repeatlens.llm.arrow_text import slices
 from repeatlens.llm.byte_pairs import WordNumbers
 from repeatlens.llm.storage import landed
 
-BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 500_000
+BATCH_BYTES = 4 << 20
+KNOWN_WORDS = 250_000
 BITMAP_BITS = 1 << 27
 UNKNOWN = "und"
 #: A to Z become small, the marks that end a piece become full stops, and tabs become blanks.
@@ -100,7 +100,8 @@ def _stripes(batches, size: int, bitmap: np.ndarray | None):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
             rows.setdefault(lang, []).append(words.read(text.as_py()))
         texts = words.learn()
-        for lang, own in rows.items():
+        while rows:
+            lang, own = rows.popitem()
             yield _stripes_of(np.concatenate(own), words, texts, lang, size, bitmap)
 
 
