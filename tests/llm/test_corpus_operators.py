@@ -217,13 +217,16 @@ def test_sparse_sections_shrink_toward_the_corpus(spark):
     assert rates["a", "x"] > 0.85 and rates["b", "x"] < 0.35 and rates["b", "y"] < 0.7
 
 
-@pytest.mark.parametrize("relaxation", [1.0, 2.0])
-def test_neighbours(spark, relaxation):
+@pytest.mark.parametrize(("relaxation", "shard_rows", "query_rows"), [(1.0, 8192, 8192), (1.0, 100, 16), (2.0, 100, 16)])
+def test_neighbours(spark, monkeypatch, relaxation, shard_rows, query_rows):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", query_rows)
+    monkeypatch.setattr(neighbours, "LEAF", 30)
     rng = np.random.default_rng(2)
     # Made-up vectors: many equal ones, and some that take no part.
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 8)).round(3))] + [(2000 + i, [1.0] * 8) for i in range(300)]
     odd = [(5000, None), (5020, [0.0] * 8), (5040, [float("nan")] * 8), (5060, [None] * 8), (5080, [1.0, 2.0])]
-    table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
+    table = spark.createDataFrame(vectors + vectors[:50] + odd, "vec_id long, embedding array<double>")
     found = defaultdict(list)
     for r in neighbours.nearest(table, table.where("vec_id % 20 = 0"), relaxation=relaxation).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append(r["vec_id"])
@@ -238,6 +241,19 @@ def test_neighbours(spark, relaxation):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_neighbours_search_only_regions_within_reach():
+    """Made-up clusters far apart: a query with a bound visits few regions, and each vector belongs to one."""
+    rng = np.random.default_rng(3)
+    points = (rng.normal(size=(32, 8)) * 20).repeat(100, axis=0) + rng.normal(size=(3200, 8))
+    tree, order = neighbours.VantageTree.grown(points, 5)
+    assert sorted(order) == list(range(3200)) and tree.bounds(3200, 5) == list(range(0, 3201, 100))
+    visits = np.zeros(3200, int)
+    for worst, most in ((-np.inf, 1), (5.0, 8)):
+        visits[:] = 0
+        tree.visit(points, np.full(3200, worst), 1.0, 0.0, lambda leaf, rows: np.add.at(visits, rows, 1))
+        assert visits.min() >= 1 and visits.mean() <= most
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     path = byte_pairs.tokenizer_path()
