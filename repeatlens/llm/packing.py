@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from repeatlens.llm.arrow_text import slices
 from repeatlens.llm.byte_pairs import PATTERN, byte_of_character, tokenizer_path
@@ -137,27 +138,27 @@ def _placed(batches, places: dict[int, np.ndarray]):
             first, base, at = places[int(length)].T
             k = np.searchsorted(first, numbers[rows], "right") - 1
             sequence[rows], offset[rows] = base[k] + numbers[rows] - first[k], at[k]
-        columns = [batch.column(c) for c in batch.schema.names if c != "number"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)], [*(c for c in batch.schema.names if c != "number"), "sequence_id", "offset"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sequence), pa.array(offset)], ["row", "sequence_id", "offset"])
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``length`` between 1 and ``capacity``.
 
     The sequences are gapless from offset 0.  ``pieces`` is read three times, so pass a stored table.  Pieces of one length are numbered in groups by a
-    hash of their id, so a length that most pieces have is not one task.  No pieces give no rows.
+    hash of their id, so a length that most pieces have is not one task.  No pieces give no rows.  All columns of ``pieces`` stay as they are, except that any
+    called ``sequence_id`` or ``offset`` are replaced.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     groups = 1 + max(counts.values(), default=0) // GROUP_ROWS
-    dealt = pieces.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    sizes = dealt.groupBy("length", "dealt").count()
+    kept = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    rows = pieces.select(F.struct(*kept).alias("row"), "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("dealt"))
+    sizes = rows.groupBy("length", "dealt").count()
     earlier = Window.partitionBy("length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "dealt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
-    inside = F.row_number().over(Window.partitionBy("length", "dealt").orderBy("doc_id", "piece"))
-    numbered = dealt.withColumn("inside", inside).join(sizes, ["length", "dealt"])
-    numbered = numbered.select(*pieces.columns, (F.col("earlier") + F.col("inside") - 1).alias("number"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields) + ", sequence_id long, offset long"
-    return numbered.mapInArrow(partial(_placed, places=_places(plan_packing(counts, capacity))), schema)
+    inside = F.row_number().over(Window.partitionBy("length", "dealt").orderBy("row.doc_id", "row.piece"))
+    numbered = rows.withColumn("inside", inside).join(sizes, ["length", "dealt"]).select("row", "length", (F.col("earlier") + F.col("inside") - 1).alias("number"))
+    schema = StructType([StructField("row", rows.schema["row"].dataType), StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return numbered.mapInArrow(partial(_placed, places=_places(plan_packing(counts, capacity))), schema).select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:

@@ -133,6 +133,18 @@ def test_packing(docs):
         assert end <= 1024
 
 
+def test_packing_keeps_other_columns(spark):
+    """Made-up pieces with columns named like the operator's own."""
+    names = ("dealt", "inside", "earlier", "number", "row", "a.b")
+    rows = [(i, 0, 300 + i % 3, *(f"{c}{i}" for c in names), "old") for i in range(30)]
+    pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length", *names, "offset"])
+    packed = packing.pack(pieces)
+    assert packed.columns == ["doc_id", "piece", "length", *names, "sequence_id", "offset"]
+    found = sorted(map(tuple, packed.collect()))
+    assert [r[:-2] for r in found] == [r[:-1] for r in rows]
+    assert len({r[-2:] for r in found}) == 30 and len({r[-2] for r in found}) == 10
+
+
 def test_packing_plan_is_close_to_the_bound():
     counts = {int(k): int(n) for k, n in zip(*np.unique(np.random.default_rng(1).integers(1, 1025, 20000), return_counts=True), strict=True)}
     plan, used = packing.plan_packing(counts), defaultdict(int)
