@@ -294,3 +294,15 @@ def test_blocked_fill_equals_one_window_per_order(spark):
         got = {r["line_id"]: tuple(r)[1:] for r in blocked.collect()}
         want = {r["line_id"]: tuple(r)[1:] for r in plain.collect()}
         assert got == want, block
+
+
+def test_rows_travel_once_unless_an_order_is_large(spark):
+    """Made-up lines: order #1 has three, one of them twice, and one line has no order."""
+    line = lambda order, name, **more: {"order_name": order, "lineitem_name": name, "email": "a@x.test", **more}
+    df = raw(spark, [line("#1", "Cup", financial_status="paid"), line("#1", "Bowl"), line("#2", "Cup"), line("#1", "Bowl"), line(None, "Cup"), line("#1", "Jug")])
+    cleaned = clean.clean_with_copies(df)
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r["line_id"], r["financial_status"], r["_copies"]) for r in cleaned.collect()}
+    assert found == {(0, "paid", 1), (1, "paid", 2), (2, None, 1), (4, None, 1), (5, "paid", 1)}
+    for block in (1, 3):
+        assert sorted(map(str, clean.clean_with_copies(df, fill_block=block).collect())) == sorted(map(str, cleaned.collect()))
