@@ -306,3 +306,12 @@ def test_rows_travel_once_unless_an_order_is_large(spark):
     assert found == {(0, "paid", 1), (1, "paid", 2), (2, None, 1), (4, None, 1), (5, "paid", 1)}
     for block in (1, 3):
         assert sorted(map(str, clean.clean_with_copies(df, fill_block=block).collect())) == sorted(map(str, cleaned.collect()))
+
+
+def test_cleaning_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    df = raw(spark, [line(f"#{k % 60}", "a@shop.example", "Casa", f"Cup {k % 150}", 5) for k in range(400)])
+    usual = sorted(map(str, clean.clean_with_copies(df).collect()))
+    monkeypatch.setattr(clean, "TASK_LINES", 10)
+    cleaned = clean.clean_with_copies(df)
+    assert cleaned.rdd.getNumPartitions() == 40
+    assert sorted(map(str, cleaned.collect())) == usual
