@@ -177,3 +177,20 @@ def test_later_orders_leave_the_forecast_as_it_is(spark):
     assert plain.keys() == more.keys() == {"a", "b"} and all(plain[c][:5] == more[c][:5] for c in plain)
     assert plain["a"][5:] == (0, money(0)) and more["a"][5:] == (1, money(7))
     assert forecast.expected_customer_value(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_sequences_that_cannot_have_enough_customers_are_not_stored(spark, monkeypatch):
+    """Made-up purchases: Cup then Bowl twice, but Bowl then Jug once, so nobody is followed from Cup and Bowl to Jug."""
+    rows = [header(f"#{who}{day}", f"{who}@x.test", "Casa", name, 5, f"2024-01-0{day}") for who, day, name in
+            [("a", 1, "Cup"), ("a", 2, "Bowl"), ("a", 3, "Jug"), ("b", 1, "Cup"), ("b", 2, "Bowl"), ("c", 1, "Jug")]]
+    lines = jobs.clean.clean_line_items(raw(spark, rows))
+    grown, keep = [], journeys.stored_once
+
+    def watched(df):
+        df = keep(df)
+        grown.extend([df.count()] if {"customer_id", "start"} <= set(df.columns) else [])
+        return df
+
+    monkeypatch.setattr(journeys, "stored_once", watched)
+    assert journeys.purchase_sequences(orders.customer_orders(lines), lines, min_customers=2).isEmpty()
+    assert grown == [4, 0]
